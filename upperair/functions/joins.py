@@ -1,0 +1,18 @@
+"""Joins against small configuration tables, broadcast only after a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Above this many rows a configuration side is shuffled rather than broadcast.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``limit`` rows.
+
+    The count is one cheap job over a configuration table; beyond the limit the
+    join falls back to whatever the planner picks (a shuffle join).
+    """
+    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
