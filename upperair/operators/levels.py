@@ -139,7 +139,9 @@ def keep_first(levels: DataFrame, order: list[Column], key: list[str] | None = N
     return levels.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
 
 
-LANDING_ORDER = [F.col("landed_at").desc(), F.col("delivery_id").desc(), F.col("seq").asc()]
+def landing_order() -> list[Column]:
+    """Latest landing first, ties to the larger delivery id, then the lowest seq."""
+    return [F.col("landed_at").desc(), F.col("delivery_id").desc(), F.col("seq").asc()]
 
 
 def dedup_levels(levels: DataFrame, deliveries: DataFrame | None = None,
@@ -151,7 +153,7 @@ def dedup_levels(levels: DataFrame, deliveries: DataFrame | None = None,
     """
     if deliveries is not None:
         ranked = with_landing(levels, deliveries)
-        order = LANDING_ORDER
+        order = landing_order()
     else:
         ranked = levels
         order = [F.col(order_by).asc()] if isinstance(order_by, str) else order_by

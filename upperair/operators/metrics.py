@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from upperair.functions.bands import band_of
 from upperair.functions.time import is_synoptic, utc_date, utc_hour_start
 
-HUNDRED = F.lit(100.0)
 
 
 def station_cycles(windowed: DataFrame) -> DataFrame:
@@ -64,7 +63,7 @@ def launches_by_cycle(windowed: DataFrame) -> DataFrame:
         "window_label",
         "cycle",
         F.col("stations_reporting").cast("int").alias("stations_reporting"),
-        F.try_divide(HUNDRED * F.col("stations_reporting"), F.col("stations"))
+        F.try_divide(F.lit(100.0) * F.col("stations_reporting"), F.col("stations"))
         .alias("pct_reporting"),
     )
 
@@ -110,7 +109,7 @@ def missingness_by_band(windowed: DataFrame) -> DataFrame:
         "window_label",
         "date",
         "band",
-        F.try_divide(HUNDRED * F.col("present_pairs"), F.col("stations") * 2)
+        F.try_divide(F.lit(100.0) * F.col("present_pairs"), F.col("stations") * 2)
         .alias("pct_present"),
     )
 
@@ -203,7 +202,7 @@ def approx_launches_by_cycle(windowed: DataFrame, rsd: float = 0.01) -> DataFram
         "window_label",
         "cycle",
         F.col("stations_reporting").cast("int").alias("stations_reporting"),
-        F.try_divide(HUNDRED * F.col("stations_reporting"), F.col("stations_approx"))
+        F.try_divide(F.lit(100.0) * F.col("stations_reporting"), F.col("stations_approx"))
         .alias("pct_reporting"),
     )
 
@@ -270,6 +269,6 @@ def station_reporting_rate(windowed: DataFrame, bounds) -> DataFrame:
         )
         .withColumn(
             "pct",
-            F.try_divide(HUNDRED * F.col("cycles_reported"), F.col("cycles_expected")),
+            F.try_divide(F.lit(100.0) * F.col("cycles_reported"), F.col("cycles_expected")),
         )
     )

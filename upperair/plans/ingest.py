@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from upperair.functions.joins import small_side
 from upperair.functions.time import as_utc_instant
 from upperair.operators.levels import (
-    LANDING_ORDER,
     filter_synoptic,
     filter_time_range,
     keep_first,
+    landing_order,
     normalize_levels,
     prefilter_delivered_range,
     restrict_to_stations,
@@ -67,7 +67,7 @@ def _drop_failed_stations(levels: DataFrame, failed: DataFrame) -> DataFrame:
 
 def _landing_keep_first(levels: DataFrame, deliveries: DataFrame) -> DataFrame:
     ranked = levels.join(deliveries.select("delivery_id", "landed_at"), "delivery_id")
-    return keep_first(ranked, LANDING_ORDER).select(*SOUNDING_COLUMNS)
+    return keep_first(ranked, landing_order()).select(*SOUNDING_COLUMNS)
 
 
 def service_batch(level_batches, deliveries, station_lines, end, days=DEFAULT_DAYS,
