@@ -109,6 +109,25 @@ def archive_batch(archive_lines, deliveries, station_lines, end, days=DEFAULT_DA
     return _landing_keep_first(levels, deliveries), failed
 
 
+def archive_batch_by_file(archive_lines, deliveries, station_lines, end, days=DEFAULT_DAYS,
+                          all_hours=False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Like :func:`archive_batch`, but only failed files are dropped, not their
+    stations. Returns ``(batch, failed files, quarantined lines)``."""
+    end = as_utc_instant(end)
+    decoded, errors = decode_archive(archive_lines)
+    files = deliveries.filter(F.col("source") == "archive").select(
+        "path", "delivery_id", F.col("station").alias("file_station")
+    )
+    bad = errors.select("path").distinct()
+    levels = decoded.join(files, "path").join(bad, "path", "left_anti")
+    levels = restrict_to_stations(levels, read_station_list(station_lines))
+    levels = filter_time_range(levels, end, days)
+    if not all_hours:
+        levels = filter_synoptic(levels)
+    failed = bad.join(files, "path", "left")
+    return _landing_keep_first(levels, deliveries), failed, errors
+
+
 def ingest_archive_files(spark: SparkSession, archive_lines, deliveries, station_lines,
                          root: str, end, days=DEFAULT_DAYS, all_hours=False) -> dict:
     """Decode landed archive files and upsert them into the soundings at ``root``."""
@@ -162,6 +181,26 @@ def replay_batch(level_batches, archive_lines, deliveries, station_lines, end,
     return _landing_keep_first(both, deliveries)
 
 
+def delivered_since(level_batches: DataFrame, deliveries: DataFrame, since) -> DataFrame:
+    """Normalised levels of deliveries landed at or after ``since``, one row per key
+    (latest landing wins), with no time, hour or station filter."""
+    since = as_utc_instant(since, "since")
+    recent = deliveries.filter(F.col("landed_at") >= F.lit(since)).select("delivery_id")
+    raw = level_batches.join(recent, "delivery_id", "left_semi")
+    levels = normalize_levels(raw, keep=("delivery_id", "seq"))
+    return _landing_keep_first(levels, deliveries)
+
+
+def repair_soundings(spark: SparkSession, root: str) -> None:
+    """Collapse stored rows repeated for one key and replace the stored table."""
+    from upperair.operators.audits import repair_stored_duplicates
+    from upperair.sources.store import replace_soundings
+    from upperair.sources.tables import read_table
+
+    use_job_conf(spark)
+    replace_soundings(spark, repair_stored_duplicates(read_table(spark, root)), root)
+
+
 def replay_deliveries(spark: SparkSession, level_batches, archive_lines, deliveries,
                       station_lines, root: str, end, days=DEFAULT_DAYS) -> None:
     """Rebuild the soundings at ``root`` from nothing by replaying every delivery."""

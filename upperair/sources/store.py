@@ -45,6 +45,14 @@ def write_soundings(df: DataFrame, root: str, mode: str = "overwrite") -> None:
     ).parquet(root)
 
 
+def replace_soundings(spark: SparkSession, df: DataFrame, root: str) -> None:
+    """Replace the whole stored table with ``df``, staged first so the old files
+    can be read while the new ones are produced."""
+    use_job_conf(spark)
+    staged = _stage(df.select(*schemas.SOUNDING_COLUMNS), spark, "soundings-replace")
+    write_soundings(staged, root, mode="overwrite")
+
+
 def upsert_soundings(spark: SparkSession, batch: DataFrame, root: str) -> dict:
     """Merge a batch holding one row per key into the stored table at ``root``.
 
