@@ -81,6 +81,14 @@ def test_uptime_7d(soundings):
     }
 
 
+@pytest.mark.parametrize("labels", [["ytd"], ["7d", "30d", "ytd", "1yr"], None])
+def test_nested_stats_equal_tagged_stats(soundings, labels):
+    bounds = window_bounds(END, labels)
+    tagged = metrics.band_stats_daily(expand_windows(soundings, END, labels))
+    nested = metrics.band_stats_nested(soundings, bounds)
+    assert sorted(map(tuple, tagged.collect()), key=repr) == sorted(map(tuple, nested.collect()), key=repr)
+
+
 def test_presence_and_stats_7d(soundings):
     w = windowed(soundings, ["7d"])
     presence = {(str(r.date), r.band): r.pct_present

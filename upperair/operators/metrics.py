@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from upperair.functions.bands import band_of
 from upperair.functions.time import is_synoptic, utc_date, utc_hour_start
+from upperair.operators.windows import expand_over
 
 
 
@@ -119,30 +120,26 @@ def _nan_free(col: str):
     return F.when(~F.isnan(c), c)
 
 
-def band_stats_daily(windowed: DataFrame) -> DataFrame:
-    """Exact interpolated median and p95 of t, td and wind per window, day and band.
-
-    ``percentile`` keeps a count per distinct value; readings in tenths have few
-    distinct values, so each group's state stays small and is combined map-side.
-    """
-    levels = windowed.select(
-        "window_label",
+def _stat_levels(df: DataFrame, *keys: str) -> DataFrame:
+    return df.select(
+        *keys,
         utc_date("time").alias("date"),
         band_of("pressure").alias("band"),
         _nan_free("t").alias("t"),
         _nan_free("td").alias("td"),
         _nan_free("wspd").alias("wspd"),
     ).filter(F.col("band").isNotNull())
+
+
+def _quantile_columns(levels: DataFrame, keys: list[str], agg) -> DataFrame:
     quantiles = [0.5, 0.95]
-    stats = levels.groupBy("window_label", "date", "band").agg(
-        F.percentile("t", quantiles).alias("_t"),
-        F.percentile("td", quantiles).alias("_td"),
-        F.percentile("wspd", quantiles).alias("_w"),
+    stats = levels.groupBy(*keys).agg(
+        agg("t", quantiles).alias("_t"),
+        agg("td", quantiles).alias("_td"),
+        agg("wspd", quantiles).alias("_w"),
     )
     return stats.select(
-        "window_label",
-        "date",
-        "band",
+        *keys,
         F.col("_t")[0].alias("t_med"),
         F.col("_t")[1].alias("t_p95"),
         F.col("_td")[0].alias("td_med"),
@@ -152,6 +149,61 @@ def band_stats_daily(windowed: DataFrame) -> DataFrame:
     )
 
 
+def _exact(col, quantiles):
+    return F.percentile(col, quantiles)
+
+
+def band_stats_daily(windowed: DataFrame) -> DataFrame:
+    """Exact interpolated median and p95 of t, td and wind per window, day and band.
+
+    ``percentile`` keeps a count per distinct value; readings in tenths have few
+    distinct values, so each group's state stays small and is combined map-side.
+    """
+    keys = ["window_label", "date", "band"]
+    return _quantile_columns(_stat_levels(windowed, "window_label"), keys, _exact)
+
+
+def band_stats_nested(soundings: DataFrame, bounds, agg=_exact) -> DataFrame:
+    """:func:`band_stats_daily` for windows sharing one end, without tagging rows.
+
+    Windows ending together are nested, so every day after a window's start day
+    lies wholly inside it. Quantiles are computed once per (day, band) over the
+    widest range and handed to each window whose start day precedes that day;
+    only each window's own start day, which it holds in part, is aggregated
+    separately. Each row then feeds one group instead of up to one per window.
+    """
+    if not bounds:
+        return band_stats_daily(soundings.select(F.lit(None).cast("string").alias("window_label"),
+                                                 *soundings.columns).limit(0))
+    end = bounds[0].end
+    if any(b.end != end for b in bounds):
+        raise ValueError("band_stats_nested needs windows sharing one end")
+    lo = min(b.start for b in bounds)
+    levels = soundings.filter(F.col("time").between(F.lit(lo), F.lit(end)))
+    keys = ["date", "band"]
+    whole_days = _quantile_columns(_stat_levels(levels), keys, agg)
+    starts = F.array(*[
+        F.struct(F.lit(b.label).alias("label"),
+                 F.lit(b.start.date()).alias("first_whole"))
+        for b in bounds
+    ])
+    # Each (day, band) result goes to the windows whose start day precedes it.
+    later = whole_days.select(F.explode(starts).alias("_w"), *whole_days.columns).filter(
+        F.col("date") > F.col("_w.first_whole")
+    ).select(F.col("_w.label").alias("window_label"), *whole_days.columns)
+    start_days = [b.start.date() for b in bounds]
+    edge_rows = levels.filter(utc_date("time").isin(*start_days))
+    edge = expand_over(edge_rows, bounds).filter(
+        utc_date("time") == F.element_at(
+            F.create_map(*[x for b in bounds for x in (F.lit(b.label), F.lit(b.start.date()))]),
+            F.col("window_label"),
+        )
+    )
+    edge_stats = _quantile_columns(_stat_levels(edge, "window_label"),
+                                   ["window_label", "date", "band"], agg)
+    return later.unionByName(edge_stats)
+
+
 def days_between(later, earlier):
     """UTC midnights crossed from ``earlier`` to ``later``, as a double."""
     return F.datediff(utc_date(later), utc_date(earlier)).cast("double")
@@ -207,33 +259,21 @@ def approx_launches_by_cycle(windowed: DataFrame, rsd: float = 0.01) -> DataFram
     )
 
 
+def _approx(accuracy):
+    def agg(col, quantiles):
+        return F.percentile_approx(col, quantiles, accuracy)
+    return agg
+
+
 def approx_band_stats_daily(windowed: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Daily band quantiles from Greenwald-Khanna sketches (rank error 1/accuracy)."""
-    levels = windowed.select(
-        "window_label",
-        utc_date("time").alias("date"),
-        band_of("pressure").alias("band"),
-        _nan_free("t").alias("t"),
-        _nan_free("td").alias("td"),
-        _nan_free("wspd").alias("wspd"),
-    ).filter(F.col("band").isNotNull())
-    quantiles = [0.5, 0.95]
-    stats = levels.groupBy("window_label", "date", "band").agg(
-        F.percentile_approx("t", quantiles, accuracy).alias("_t"),
-        F.percentile_approx("td", quantiles, accuracy).alias("_td"),
-        F.percentile_approx("wspd", quantiles, accuracy).alias("_w"),
-    )
-    return stats.select(
-        "window_label",
-        "date",
-        "band",
-        F.col("_t")[0].alias("t_med"),
-        F.col("_t")[1].alias("t_p95"),
-        F.col("_td")[0].alias("td_med"),
-        F.col("_td")[1].alias("td_p95"),
-        F.col("_w")[0].alias("wind_med"),
-        F.col("_w")[1].alias("wind_p95"),
-    )
+    keys = ["window_label", "date", "band"]
+    return _quantile_columns(_stat_levels(windowed, "window_label"), keys, _approx(accuracy))
+
+
+def approx_band_stats_nested(soundings: DataFrame, bounds, accuracy: int = 10_000) -> DataFrame:
+    """:func:`approx_band_stats_daily` computed as in :func:`band_stats_nested`."""
+    return band_stats_nested(soundings, bounds, _approx(accuracy))
 
 
 def synoptic_instants(start, end) -> int:

@@ -321,12 +321,14 @@ def missingness_by_band_job(spark, tables_dir, end=METRICS_END, windows=None):
 
 def band_stats_daily_job(spark, tables_dir, end=METRICS_END, windows=None):
     """Exact daily median and p95 of t, td and wind per band."""
-    return _rounded(metrics.band_stats_daily(_windowed(spark, tables_dir, end, windows)))
+    soundings = _table(spark, tables_dir, "soundings")
+    return _rounded(metrics.band_stats_nested(soundings, window_bounds(end, windows)))
 
 
 def approx_band_stats_daily_job(spark, tables_dir, end=METRICS_END, windows=None):
     """Approximate daily median and p95 of t, td and wind per band."""
-    return metrics.approx_band_stats_daily(_windowed(spark, tables_dir, end, windows))
+    soundings = _table(spark, tables_dir, "soundings")
+    return metrics.approx_band_stats_nested(soundings, window_bounds(end, windows))
 
 
 def station_uptime_job(spark, tables_dir, end=METRICS_END, as_of=METRICS_AS_OF, windows=None):

@@ -25,7 +25,7 @@ def compute_metrics(soundings: DataFrame, end, windows=None, as_of=None) -> dict
     return {
         "launches_by_cycle": metrics.launches_by_cycle(windowed),
         "missingness_by_band": metrics.missingness_by_band(windowed),
-        "band_stats_daily": metrics.band_stats_daily(windowed),
+        "band_stats_daily": metrics.band_stats_nested(soundings, window_bounds(end, windows)),
         "station_uptime": metrics.station_uptime(windowed, as_of),
     }
 
