@@ -312,3 +312,27 @@ def station_reporting_rate(windowed: DataFrame, bounds) -> DataFrame:
             F.try_divide(F.lit(100.0) * F.col("cycles_reported"), F.col("cycles_expected")),
         )
     )
+
+
+def profile_reach(windowed: DataFrame, top_hpa: float = 200.0) -> DataFrame:
+    """Per window and station, synoptic launches and how many reached above ``top_hpa``.
+
+    A launch whose lowest reported pressure stays at or above ``top_hpa`` ended
+    early (balloon burst or lost signal); a launch with no pressure at all counts
+    as not reaching it. One row per station with a synoptic launch in the window.
+    """
+    per_launch = (
+        windowed.filter(is_synoptic("time"))
+        .groupBy("window_label", "station", utc_hour_start("time").alias("cycle"))
+        .agg(F.min("pressure").alias("top"))
+    )
+    return per_launch.groupBy("window_label", "station").agg(
+        F.count("*").alias("launches"),
+        F.count(F.when(F.col("top") < F.lit(top_hpa), 1)).alias("reached"),
+    ).select(
+        "window_label",
+        "station",
+        F.col("launches").cast("bigint"),
+        F.col("reached").cast("bigint"),
+        F.try_divide(F.lit(100.0) * F.col("reached"), F.col("launches")).alias("pct_reached"),
+    )

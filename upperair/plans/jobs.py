@@ -418,3 +418,8 @@ def pivot_band_stats_job(spark, tables_dir, window=WINDOW, metric="Wind speed (m
     """Date-by-band matrix of one measure's median or p95."""
     return views.pivot_band_stats(band_stats_daily_job(spark, tables_dir, end, [window]), window,
                                   metric, stat, bands)
+
+
+def profile_reach_job(spark, tables_dir, end=METRICS_END, windows=None):
+    """Per window and station, synoptic launches reaching above 200 hPa."""
+    return metrics.profile_reach(_windowed(spark, tables_dir, end, windows))
