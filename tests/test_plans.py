@@ -45,3 +45,25 @@ def test_only_the_per_label_denominator_is_broadcast(spark, sf001):
     nodes = re.findall(r"^\(\d+\) (\w+)", text, flags=re.M)
     assert nodes.count("BroadcastExchange") == 1
     assert "partial_count(distinct" in text or "partial_count" in text
+
+
+def test_upsert_reads_only_touched_months(spark, tmp_path):
+    import datetime as dt
+
+    from upperair.sources.store import write_soundings
+    from upperair.sources.tables import read_store
+
+    utc = dt.timezone.utc
+    rows = [("A", dt.datetime(2025, m, 1, tzinfo=utc), 500.0, None, None, None, None, None)
+            for m in (1, 2, 3)]
+    schema = ("station string, time timestamp, pressure double, gph double, t double, "
+              "td double, wspd double, wdir double")
+    root = str(tmp_path / "store")
+    write_soundings(spark.createDataFrame(rows, schema), root)
+    text = plan_text(read_store(spark, root, months=["2025-02"]))
+    assert "PartitionFilters: [isnotnull(month" in text and "2025-02" in text
+    assert read_store(spark, root, months=["2025-02"]).count() == 1
+    ranged = read_store(spark, root, start=dt.datetime(2025, 1, 15, tzinfo=utc),
+                        end=dt.datetime(2025, 3, 1, tzinfo=utc))
+    assert "PartitionFilters: [isnotnull(month" in plan_text(ranged)
+    assert ranged.count() == 2

@@ -55,12 +55,14 @@ def scheduled_refresh(spark: SparkSession, ingest, soundings_root: str, metrics_
     """Daily run: ``ingest()`` first, then launches per cycle for all windows ending
     at the ingest end, read back from the stored table."""
     from upperair.sources.store import read_metric
-    from upperair.sources.tables import read_table
+    from upperair.sources.tables import read_store
 
     end = as_utc_instant(end)
+    bounds = window_bounds(end, windows)
     ingest()
-    refresh_metrics(spark, read_table(spark, soundings_root), metrics_root, end, windows,
-                    tables=["launches_by_cycle"])
+    start = min(b.start for b in bounds) if bounds else end
+    refresh_metrics(spark, read_store(spark, soundings_root, start=start, end=end), metrics_root,
+                    end, windows, tables=["launches_by_cycle"])
     labels = [b.label for b in window_bounds(end, windows)]
     return read_metric(spark, metrics_root, "launches_by_cycle").filter(
         F.col("window_label").isin(*labels)

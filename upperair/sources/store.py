@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from upperair import schemas
 from upperair.operators.levels import merge_levels
 from upperair.session import fresh_dir, use_job_conf
-from upperair.sources.tables import month_of, read_table
+from upperair.sources.tables import month_of, read_store, read_table
 
 
 def _stage(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
@@ -68,8 +68,7 @@ def upsert_soundings(spark: SparkSession, batch: DataFrame, root: str) -> dict:
     months = sorted(r["month"] for r in staged.select("month").distinct().collect())
     if not months:
         return {"batch_rows": 0, "months": []}
-    stored = read_table(spark, root)
-    target = stored.filter(month_of("time").isin(*months))
+    target = read_store(spark, root, months=months)
     merged = merge_levels(target, staged.drop("month"))
     merged_staged = _stage(
         merged.select(*schemas.SOUNDING_COLUMNS, month_of("time").alias("month")),

@@ -58,6 +58,31 @@ def read_table(spark: SparkSession, path: str, schema=schemas.SOUNDINGS) -> Data
     return df.select(*names)
 
 
+def read_store(spark: SparkSession, root: str, months: list[str] | None = None,
+               start=None, end=None) -> DataFrame:
+    """The stored soundings at ``root``, pruned to whole month folders.
+
+    ``months`` (``yyyy-MM``) and a ``start``/``end`` range both become filters on
+    the ``month`` partition column, so untouched months are never listed or read;
+    the range is also applied to ``time``, which Parquet statistics prune further.
+    """
+    from pyspark.sql import functions as F
+
+    schema = _with_partitions(schemas.SOUNDINGS, {"month"})
+    try:
+        df = spark.read.schema(schema).parquet(root)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], schemas.SOUNDINGS)
+    if months is not None:
+        df = df.filter(F.col("month").isin(*months))
+    if start is not None and end is not None:
+        df = df.filter(F.col("month").between(start.strftime("%Y-%m"), end.strftime("%Y-%m")))
+        df = df.filter(F.col("time").between(F.lit(start), F.lit(end)))
+    return df.select(*schemas.SOUNDING_COLUMNS)
+
+
 def _with_partitions(schema, partition_cols):
     from pyspark.sql import types as T
 
