@@ -179,3 +179,25 @@ def test_metrics_ignore_partitioning(spark, stored):
     one = rows(metrics.launches_by_cycle(expand_windows(soundings.coalesce(1), end)))
     many = rows(metrics.launches_by_cycle(expand_windows(soundings.repartition(7), end)))
     assert one == many and all(0 < r[3] <= 100 for r in one)
+
+
+def test_repair_collapses_repeats_and_is_stable(spark, stored):
+    before = rows(read_table(spark, stored))
+    differing = spark.createDataFrame(
+        [("B", ts("2024-12-31 12:00"), None, 1.0, 2.0, None, None, None),
+         ("B", ts("2024-12-31 12:00"), None, 1.0, 3.0, None, None, None)], SCHEMA)
+    upsert_soundings(spark, differing.limit(1), stored)
+    from upperair.sources.store import write_soundings as append
+
+    append(differing.filter("t = 3.0"), stored, mode="append")
+    ingest.repair_soundings(spark, stored)
+    once = rows(read_table(spark, stored))
+    keys = [(r[0], r[1], r[2]) for r in once]
+    assert len(keys) == len(set(keys))
+    singles = [r for r in before if r[2] is not None]
+    assert all(r in once for r in singles)
+    assert ("A", dt.datetime(2025, 1, 8, 0), None, None, None, None, 7.0, 90.0) in once
+    b_null = [r for r in once if r[0] == "B" and r[2] is None]
+    assert len(b_null) == 1 and b_null[0][4] in (2.0, 3.0)
+    ingest.repair_soundings(spark, stored)
+    assert rows(read_table(spark, stored)) == once
