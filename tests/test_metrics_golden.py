@@ -116,3 +116,13 @@ def test_windows_reject_bad_input():
     with pytest.raises(ValueError):
         window_bounds(dt.datetime(2025, 1, 8, 12, tzinfo=dt.timezone(dt.timedelta(hours=2))))
     assert window_bounds(END, []) == []
+
+
+def test_compact_rows_give_the_same_metrics(soundings):
+    w = windowed(soundings, None)
+    c = metrics.compact_windowed(w)
+    for metric in (metrics.launches_by_cycle, metrics.missingness_by_band,
+                   lambda x: metrics.station_uptime(x, AS_OF), metrics.station_count,
+                   metrics.band_presence, metrics.station_launches):
+        assert sorted(map(tuple, metric(w).collect()), key=repr) == sorted(
+            map(tuple, metric(c).collect()), key=repr)

@@ -201,3 +201,21 @@ def test_repair_collapses_repeats_and_is_stable(spark, stored):
     assert len(b_null) == 1 and b_null[0][4] in (2.0, 3.0)
     ingest.repair_soundings(spark, stored)
     assert rows(read_table(spark, stored)) == once
+
+
+def test_refresh_tables_equal_the_jobs(spark, sf001, tmp_path):
+    from upperair.plans import jobs
+
+    root = str(tmp_path / "metrics")
+    jobs.refresh_metrics_job(spark, sf001, root=root).collect()
+    expected = {
+        "launches_by_cycle": jobs.launches_by_cycle_job(spark, sf001),
+        "missingness_by_band": jobs.missingness_by_band_job(spark, sf001),
+        "band_stats_daily": jobs.band_stats_daily_job(spark, sf001),
+        "station_uptime": jobs.station_uptime_job(spark, sf001),
+    }
+    for name, df in expected.items():
+        stored = read_metric(spark, root, name)
+        if name == "band_stats_daily":
+            stored = jobs._rounded(stored)
+        assert rows(stored.select(*df.columns)) == rows(df), name

@@ -210,25 +210,3 @@ def union_batches(frames: list[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
-
-
-def measures_differ(left: DataFrame, right: DataFrame, measure: str) -> Column:
-    """True when a measure differs, NULL equal to NULL and different from a value."""
-    return ~left[measure].eqNullSafe(right[measure])
-
-
-__all__ = [
-    "MEASURES",
-    "assign_band",
-    "assign_cycle",
-    "dedup_levels",
-    "filter_synoptic",
-    "filter_time_range",
-    "merge_levels",
-    "normalize_levels",
-    "normalize_time",
-    "prepare_levels",
-    "restrict_to_stations",
-    "sort_levels",
-    "union_batches",
-]

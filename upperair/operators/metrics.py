@@ -18,11 +18,22 @@ from upperair.operators.windows import expand_over
 
 
 
-def station_cycles(windowed: DataFrame) -> DataFrame:
-    """Distinct ``(window_label, station, cycle)`` at any hour."""
-    return (
-        windowed.select("window_label", "station", utc_hour_start("time").alias("cycle"))
-        .distinct()
+def compact_windowed(windowed: DataFrame) -> DataFrame:
+    """One row per (window, station, cycle, band) standing in for its levels.
+
+    Launch counts, band presence, the denominator N and staleness depend only on
+    which stations have rows in which cycles and bands, and on the latest time,
+    so they give the same result over this compact table as over ``windowed``:
+    ``time`` keeps the group's latest instant (same hour, so the same cycle) and
+    ``pressure`` one pressure of the band (so the same band).
+    """
+    return windowed.groupBy(
+        "window_label",
+        "station",
+        utc_hour_start("time").alias("cycle"),
+        band_of("pressure").alias("band"),
+    ).agg(F.max("time").alias("time"), F.max("pressure").alias("pressure")).select(
+        "window_label", "station", "time", "pressure"
     )
 
 

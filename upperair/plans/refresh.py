@@ -13,15 +13,20 @@ from pyspark.sql import functions as F
 from upperair.functions.time import as_utc_instant
 from upperair.operators import metrics
 from upperair.operators.windows import expand_windows, window_bounds
-from upperair.session import use_job_conf
+from upperair.session import fresh_dir, use_job_conf
 from upperair.sources.store import replace_window
 
 METRIC_NAMES = ["launches_by_cycle", "missingness_by_band", "band_stats_daily", "station_uptime"]
 
 
-def compute_metrics(soundings: DataFrame, end, windows=None, as_of=None) -> dict[str, DataFrame]:
-    """The four metric frames for the requested windows (lazy)."""
-    windowed = expand_windows(soundings, end, windows)
+def compute_metrics(soundings: DataFrame, end, windows=None, as_of=None,
+                    compact: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The four metric frames for the requested windows (lazy).
+
+    ``compact`` (see :func:`upperair.operators.metrics.compact_windowed`), when
+    given, replaces the tagged levels for launches, presence and staleness.
+    """
+    windowed = compact if compact is not None else expand_windows(soundings, end, windows)
     return {
         "launches_by_cycle": metrics.launches_by_cycle(windowed),
         "missingness_by_band": metrics.missingness_by_band(windowed),
@@ -42,7 +47,9 @@ def refresh_metrics(spark: SparkSession, soundings: DataFrame, metrics_root: str
         as_of = as_utc_instant(as_of, "as_of")
     labels = [b.label for b in window_bounds(end, windows)]
     use_job_conf(spark)
-    frames = compute_metrics(soundings, end, labels, as_of)
+    compact = _stage_compact(spark, soundings, end, labels) if set(tables or METRIC_NAMES) - {
+        "band_stats_daily"} else None
+    frames = compute_metrics(soundings, end, labels, as_of, compact)
     written = []
     for name in tables or METRIC_NAMES:
         counts = replace_window(frames[name], metrics_root, name, labels)
@@ -50,6 +57,16 @@ def refresh_metrics(spark: SparkSession, soundings: DataFrame, metrics_root: str
     return spark.createDataFrame(written, "window_label string, table_name string, rows bigint")
 
 
+def _stage_compact(spark: SparkSession, soundings: DataFrame, end, labels) -> DataFrame:
+    """Scan and tag the levels once; keep one row per window, station, cycle and
+    band in the shared checkpoint folder for the three metrics that need no more."""
+    path = fresh_dir(spark, "metrics-compact")
+    metrics.compact_windowed(expand_windows(soundings, end, labels)).write.parquet(path)
+    return spark.read.schema(
+        "window_label string, station string, time timestamp, pressure double"
+    ).parquet(path)
+
+
 def scheduled_refresh(spark: SparkSession, ingest, soundings_root: str, metrics_root: str,
                       end, windows=None) -> DataFrame:
     """Daily run: ``ingest()`` first, then launches per cycle for all windows ending
