@@ -100,6 +100,19 @@ def prefilter_delivered_range(raw: DataFrame, end, days: float) -> DataFrame:
     return raw.filter(F.col("date").between(lo, hi))
 
 
+def select_delivered(raw: DataFrame, end, days: float, synoptic_only: bool) -> DataFrame:
+    """Range and, optionally, 00/12 UTC hours applied to raw delivered levels.
+
+    A zone-less ``date`` is the UTC wall clock, so both tests run on it directly:
+    the range reaches the Parquet scan and no instant is derived for rows that
+    are dropped. Zoned input is tested on its instant.
+    """
+    ranged = prefilter_delivered_range(raw, end, days)
+    if raw.schema["date"].dataType.typeName() != "timestamp_ntz":
+        return filter_synoptic(ranged, "date") if synoptic_only else ranged
+    return ranged.filter(F.hour("date").isin(0, 12)) if synoptic_only else ranged
+
+
 def filter_synoptic(df: DataFrame, time_col: str = "time") -> DataFrame:
     """Rows in the 00 and 12 UTC hours, at any minute."""
     return df.filter(is_synoptic(time_col))
@@ -187,11 +200,8 @@ def prepare_levels(raw: DataFrame, deliveries: DataFrame, end, days: float = 400
     Range on the raw ``date`` (pushed to the scan), normalise, 00/12 UTC hours
     unless ``synoptic_only`` is false, then keep-first per key by landing order.
     """
-    ranged = prefilter_delivered_range(raw, end, days)
-    levels = normalize_levels(ranged, keep=("delivery_id", "seq"))
-    levels = filter_time_range(levels, end, days)
-    if synoptic_only:
-        levels = filter_synoptic(levels)
+    levels = normalize_levels(select_delivered(raw, end, days, synoptic_only),
+                              keep=("delivery_id", "seq"))
     return dedup_levels(levels, deliveries)
 
 

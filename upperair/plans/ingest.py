@@ -19,7 +19,7 @@ from upperair.operators.levels import (
     keep_first,
     landing_order,
     normalize_levels,
-    prefilter_delivered_range,
+    select_delivered,
     restrict_to_stations,
 )
 from upperair.schemas import SOUNDING_COLUMNS
@@ -35,11 +35,10 @@ def service_levels(level_batches: DataFrame, stations: DataFrame | None, end, da
                    all_hours: bool = False) -> DataFrame:
     """Delivered service levels of listed stations, normalised and filtered, with
     ``delivery_id`` and ``seq`` kept for the keep-first step."""
-    raw = prefilter_delivered_range(level_batches, end, days)
+    raw = select_delivered(level_batches, end, days, synoptic_only=not all_hours)
     if stations is not None:
         raw = restrict_to_stations(raw, stations)
-    levels = filter_time_range(normalize_levels(raw, keep=("delivery_id", "seq")), end, days)
-    return levels if all_hours else filter_synoptic(levels)
+    return normalize_levels(raw, keep=("delivery_id", "seq"))
 
 
 def archive_levels(archive_lines: DataFrame, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
