@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from upperair.functions.joins import small_side
 from upperair.functions.time import as_utc_instant
 from upperair.operators.levels import (
     filter_synoptic,
@@ -58,8 +57,12 @@ def archive_levels(archive_lines: DataFrame, deliveries: DataFrame) -> tuple[Dat
 
 
 def _drop_failed_stations(levels: DataFrame, failed: DataFrame) -> DataFrame:
-    """Levels of stations none of whose archive files failed to decode."""
-    bad = small_side(failed.select(F.col("file_station").alias("station")).distinct())
+    """Levels of stations none of whose archive files failed to decode.
+
+    The failed set is known only after decoding; adaptive execution broadcasts
+    it from its measured size, so no separate pass counts it first.
+    """
+    bad = failed.select(F.col("file_station").alias("station")).distinct()
     kept = levels.join(bad, "station", "left_anti")
     return kept.join(bad.withColumnRenamed("station", "file_station"), "file_station", "left_anti")
 
