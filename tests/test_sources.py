@@ -139,3 +139,20 @@ def test_archive_text_files_in_order(spark, tmp_path):
     lines = archive.read_archive_text(spark, str(path))
     levels = archive.read_sounding_archive(lines).orderBy("seq").collect()
     assert [r.pressure for r in levels] == [1000.0, 850.0, 500.0]
+
+
+def test_files_read_like_tables(spark, tmp_path):
+    inv = tmp_path / "inventory.txt"
+    inv.write_text("\n".join(INVENTORY) + "\n")
+    from_file = catalog.read_station_inventory_file(spark, str(inv)).collect()
+    lines = spark.createDataFrame(list(enumerate(INVENTORY, start=1)), "line_no bigint, line string")
+    assert sorted(map(tuple, from_file), key=repr) == sorted(
+        map(tuple, catalog.read_station_inventory(lines).collect()), key=repr)
+    listed = tmp_path / "stations.txt"
+    listed.write_text("# list\nUSM1\n  USM2\n\n")
+    assert sorted(r.station for r in catalog.read_station_list_file(spark, str(listed)).collect()) == [
+        "USM1", "USM2"]
+    arch = tmp_path / "a.txt"
+    arch.write_text("\n".join(FILE_A) + "\n")
+    levels = archive.read_sounding_archive_files(spark, str(arch)).orderBy("seq").collect()
+    assert [r.pressure for r in levels] == [1000.0, 850.0, 500.0]

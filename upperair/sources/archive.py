@@ -199,3 +199,9 @@ def read_archive_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         (F.col("_split") + F.col("_row") - F.col("_first") + 1).cast("bigint").alias("line_no"),
         "line",
     )
+
+
+def read_sounding_archive_files(spark: SparkSession, paths: str | list[str],
+                                bucket_lines: int = BUCKET_LINES) -> DataFrame:
+    """Decoded levels straight from landed archive text files (text or gzip)."""
+    return read_sounding_archive(read_archive_text(spark, paths), bucket_lines)

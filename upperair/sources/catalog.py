@@ -140,3 +140,13 @@ def write_station_list(ids: DataFrame, path: str, column: str = "stnid") -> None
 def read_written_list(spark: SparkSession, path: str) -> DataFrame:
     """A written ID list read back as text, one row per non-empty line."""
     return spark.read.text(path).select(F.col("value").alias("line")).filter(F.length("line") > 0)
+
+
+def read_station_inventory_file(spark: SparkSession, path: str, skip_rows: int = 3) -> DataFrame:
+    """Typed inventory straight from the fixed-width inventory text file."""
+    return read_station_inventory(read_text_lines(spark, path), skip_rows)
+
+
+def read_station_list_file(spark: SparkSession, path: str) -> DataFrame:
+    """Configured station IDs straight from the hand-edited list file."""
+    return read_station_list(read_text_lines(spark, path))
