@@ -219,3 +219,17 @@ def test_refresh_tables_equal_the_jobs(spark, sf001, tmp_path):
         if name == "band_stats_daily":
             stored = jobs._rounded(stored)
         assert rows(stored.select(*df.columns)) == rows(df), name
+
+
+def test_upsert_rewrites_only_changed_months(spark, stored):
+    same = spark.createDataFrame(
+        [("B", ts("2024-12-31 12:00"), 500.0, 5.0, -20.0, -25.0, 9.0, 10.0)], SCHEMA)
+    assert upsert_soundings(spark, same, stored)["months"] == []
+    repeated_key = spark.createDataFrame(
+        [("A", ts("2025-01-08 00:00"), None, None, None, None, 7.0, 90.0)], SCHEMA)
+    assert upsert_soundings(spark, repeated_key, stored)["months"] == ["2025-01"]
+    assert upsert_soundings(spark, repeated_key, stored)["months"] == []
+    changed = same.withColumn("t", F.lit(-21.0)).unionByName(repeated_key)
+    assert upsert_soundings(spark, changed, stored)["months"] == ["2024-12"]
+    got = {(r.station, r.pressure): r.t for r in read_table(spark, stored).collect()}
+    assert got[("B", 500.0)] == -21.0 and len(got) == 3

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from upperair import schemas
-from upperair.operators.levels import merge_levels
+from upperair.operators.levels import key_match, merge_levels
 from upperair.session import fresh_dir, use_job_conf
 from upperair.sources.tables import month_of, read_store, read_table
 
@@ -53,23 +53,47 @@ def replace_soundings(spark: SparkSession, df: DataFrame, root: str) -> None:
     write_soundings(staged, root, mode="overwrite")
 
 
+def _changed_months(staged: DataFrame, stored: DataFrame) -> list[str]:
+    """Months where merging the batch would change the stored rows.
+
+    A month is unchanged when every batch row is already stored exactly (all
+    eight columns, missing values equal) as the only row of its key. So it is
+    enough to find batch rows with no identical stored row, and batch keys
+    stored more than once.
+    """
+    cols = schemas.SOUNDING_COLUMNS
+    same_row = None
+    for c in cols:
+        cond = staged[c].eqNullSafe(stored[c])
+        same_row = cond if same_row is None else same_row & cond
+    new_rows = staged.join(stored, same_row, "left_anti").select("month")
+    repeated = stored.groupBy(*schemas.KEY).agg(F.count("*").alias("_n")).filter("_n > 1")
+    keys = staged.select(*schemas.KEY, "month")
+    repeated_keys = keys.join(repeated, key_match(keys, repeated), "left_semi").select("month")
+    return sorted(r["month"] for r in new_rows.union(repeated_keys).distinct().collect())
+
+
 def upsert_soundings(spark: SparkSession, batch: DataFrame, root: str) -> dict:
     """Merge a batch holding one row per key into the stored table at ``root``.
 
     Matched keys (missing pressures equal) take the batch's measures, NULLs
-    included; new keys are added; nothing is deleted. An empty batch writes
-    nothing. Returns ``{"batch_rows": n, "months": [...]}``.
+    included; new keys are added; nothing is deleted. Only months whose rows
+    would change are rewritten, so an empty batch or a re-run writes nothing.
+    Returns ``{"batch_rows": n, "months": [months rewritten]}``.
     """
     use_job_conf(spark)
     staged = _stage(
         batch.select(*schemas.SOUNDING_COLUMNS, month_of("time").alias("month")),
         spark, "upsert-batch",
     )
-    months = sorted(r["month"] for r in staged.select("month").distinct().collect())
-    if not months:
+    touched = sorted(r["month"] for r in staged.select("month").distinct().collect())
+    if not touched:
         return {"batch_rows": 0, "months": []}
+    months = _changed_months(staged, read_store(spark, root, months=touched))
+    if not months:
+        return {"batch_rows": staged.count(), "months": []}
     target = read_store(spark, root, months=months)
-    merged = merge_levels(target, staged.drop("month"))
+    merged = merge_levels(target, staged.filter(F.col("month").isin(*months)).drop("month"))
     merged_staged = _stage(
         merged.select(*schemas.SOUNDING_COLUMNS, month_of("time").alias("month")),
         spark, "upsert-merged",
