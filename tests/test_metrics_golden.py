@@ -126,3 +126,17 @@ def test_compact_rows_give_the_same_metrics(soundings):
                    metrics.band_presence, metrics.station_launches):
         assert sorted(map(tuple, metric(w).collect()), key=repr) == sorted(
             map(tuple, metric(c).collect()), key=repr)
+
+
+@pytest.mark.parametrize("by_band", [True, False])
+@pytest.mark.parametrize("end", [END, ts("2025-01-08 12:15"), ts("2025-01-05 00:45")])
+def test_scan_compaction_gives_the_same_metrics(soundings, end, by_band):
+    tagged = expand_windows(soundings, end)
+    compact = metrics.compact_windows(soundings, window_bounds(end), by_band)
+    assert compact.count() <= tagged.count()
+    banded = (metrics.missingness_by_band, metrics.band_presence) if by_band else ()
+    for metric in (metrics.launches_by_cycle, lambda x: metrics.station_uptime(x, AS_OF),
+                   metrics.station_count, metrics.expected_reports, metrics.station_launches,
+                   *banded):
+        assert sorted(map(tuple, metric(tagged).collect()), key=repr) == sorted(
+            map(tuple, metric(compact).collect()), key=repr)

@@ -37,6 +37,38 @@ def compact_windowed(windowed: DataFrame) -> DataFrame:
     )
 
 
+def compact_windows(soundings: DataFrame, bounds, by_band: bool = True) -> DataFrame:
+    """:func:`compact_windowed` without tagging every level first.
+
+    Rows are grouped during the scan by station, cycle, band and slot, where the
+    slot says on which side of every window bound a row falls, so all rows of a
+    group belong to the same windows even when a bound cuts through an hour.
+    Only the compact rows (one per group) are then tagged with their windows.
+    The level rows are read once and never replicated. Without ``by_band`` the
+    groups ignore pressure, which then is not read at all (for metrics that do
+    not look at bands).
+    """
+    columns = ["station", "time", "pressure"] if by_band else ["station", "time"]
+    if not bounds:
+        return expand_over(soundings.select(*columns), bounds)
+    time = F.col("time")
+    starts = sorted({b.start for b in bounds})
+    ends = sorted({b.end for b in bounds})
+    slot = F.lit(0)
+    for s in starts:
+        slot = slot + (time >= F.lit(s)).cast("int") * F.lit(len(ends) + 1)
+    for e in ends:
+        slot = slot + (time > F.lit(e)).cast("int")
+    ranged = soundings.filter(time.between(F.lit(starts[0]), F.lit(ends[-1])))
+    keys = [F.col("station"), utc_hour_start("time").alias("cycle"), slot.alias("slot")]
+    kept = [F.max("time").alias("time")]
+    if by_band:
+        keys.append(band_of("pressure").alias("band"))
+        kept.append(F.max("pressure").alias("pressure"))
+    groups = ranged.groupBy(*keys).agg(*kept)
+    return expand_over(groups.select(*columns), bounds)
+
+
 def station_launches(windowed: DataFrame) -> DataFrame:
     """Distinct ``(window_label, station, cycle)`` at the 00 and 12 UTC hours."""
     return (

@@ -44,6 +44,13 @@ def _windowed(spark, tables_dir, end, windows=None):
     return expand_windows(_table(spark, tables_dir, "soundings"), end, windows)
 
 
+def _compact(spark, tables_dir, end, windows=None, by_band=False):
+    """Windowed rows reduced to one per window, station, cycle (and band); exact
+    for every metric that needs only which stations reported when (and where)."""
+    return metrics.compact_windows(_table(spark, tables_dir, "soundings"),
+                                   window_bounds(end, windows), by_band)
+
+
 def _rounded(stats: DataFrame) -> DataFrame:
     return stats.select(*[
         F.round(c, STATS_DECIMALS).alias(c) if c in views.STAT_COLUMNS + ["med", "p95"] else c
@@ -279,44 +286,44 @@ def expand_windows_job(spark, tables_dir, end=METRICS_END, windows=None):
 
 def station_launches_job(spark, tables_dir, end=METRICS_END, windows=None):
     """Distinct station launches per window."""
-    return metrics.station_launches(_windowed(spark, tables_dir, end, windows))
+    return metrics.station_launches(_compact(spark, tables_dir, end, windows))
 
 
 def station_count_job(spark, tables_dir, end=METRICS_END, windows=None):
     """Exact distinct stations per window; 0 for an empty window."""
-    windowed = _windowed(spark, tables_dir, end, windows)
+    windowed = _compact(spark, tables_dir, end, windows)
     return metrics.station_count(windowed, label_frame(windowed, window_bounds(end, windows)))
 
 
 def approx_station_count_job(spark, tables_dir, end=METRICS_END, windows=None):
     """Approximate distinct stations per window."""
-    windowed = _windowed(spark, tables_dir, end, windows)
+    windowed = _compact(spark, tables_dir, end, windows)
     return metrics.approx_station_count(windowed, label_frame(windowed, window_bounds(end, windows)))
 
 
 def launches_by_cycle_job(spark, tables_dir, end=METRICS_END, windows=None):
     """Stations reporting per 00/12 UTC cycle and their share, for each window."""
-    return metrics.launches_by_cycle(_windowed(spark, tables_dir, end, windows))
+    return metrics.launches_by_cycle(_compact(spark, tables_dir, end, windows))
 
 
 def approx_launches_by_cycle_job(spark, tables_dir, end=METRICS_END, windows=None):
     """Launches per cycle from distinct-count sketches."""
-    return metrics.approx_launches_by_cycle(_windowed(spark, tables_dir, end, windows))
+    return metrics.approx_launches_by_cycle(_compact(spark, tables_dir, end, windows))
 
 
 def band_presence_job(spark, tables_dir, end=METRICS_END, windows=None):
     """Distinct synoptic station-cycle pairs per window, day and band."""
-    return metrics.band_presence(_windowed(spark, tables_dir, end, windows))
+    return metrics.band_presence(_compact(spark, tables_dir, end, windows, by_band=True))
 
 
 def expected_reports_job(spark, tables_dir, end=METRICS_END, windows=None):
     """Expected reports per window and observed day."""
-    return metrics.expected_reports(_windowed(spark, tables_dir, end, windows))
+    return metrics.expected_reports(_compact(spark, tables_dir, end, windows))
 
 
 def missingness_by_band_job(spark, tables_dir, end=METRICS_END, windows=None):
     """Percentage of expected reports present per day and band."""
-    return metrics.missingness_by_band(_windowed(spark, tables_dir, end, windows))
+    return metrics.missingness_by_band(_compact(spark, tables_dir, end, windows, by_band=True))
 
 
 def band_stats_daily_job(spark, tables_dir, end=METRICS_END, windows=None):
@@ -333,13 +340,13 @@ def approx_band_stats_daily_job(spark, tables_dir, end=METRICS_END, windows=None
 
 def station_uptime_job(spark, tables_dir, end=METRICS_END, as_of=METRICS_AS_OF, windows=None):
     """Last observation per window and station and its age in days."""
-    return metrics.station_uptime(_windowed(spark, tables_dir, end, windows),
+    return metrics.station_uptime(_compact(spark, tables_dir, end, windows),
                                   as_utc_instant(as_of, "as_of"))
 
 
 def station_reporting_rate_job(spark, tables_dir, end=METRICS_END, windows=None):
     """Share of each window's 00/12 UTC cycles each station reported."""
-    return metrics.station_reporting_rate(_windowed(spark, tables_dir, end, windows),
+    return metrics.station_reporting_rate(_compact(spark, tables_dir, end, windows),
                                           window_bounds(end, windows))
 
 

@@ -61,7 +61,7 @@ def _stage_compact(spark: SparkSession, soundings: DataFrame, end, labels) -> Da
     """Scan and tag the levels once; keep one row per window, station, cycle and
     band in the shared checkpoint folder for the three metrics that need no more."""
     path = fresh_dir(spark, "metrics-compact")
-    metrics.compact_windowed(expand_windows(soundings, end, labels)).write.parquet(path)
+    metrics.compact_windows(soundings, window_bounds(end, labels)).write.parquet(path)
     return spark.read.schema(
         "window_label string, station string, time timestamp, pressure double"
     ).parquet(path)
