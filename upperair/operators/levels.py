@@ -21,7 +21,7 @@ from upperair.functions.time import (
     utc_hour_start,
 )
 from upperair.operators.windows import within
-from upperair.schemas import KEY, MEASURES, SOUNDING_COLUMNS
+from upperair.schemas import KEY, SOUNDING_COLUMNS
 
 # Delivered column names and the stored names they become. Either height column
 # may carry the geopotential height; the first one present and not missing wins.
