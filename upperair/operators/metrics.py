@@ -37,7 +37,8 @@ def compact_windowed(windowed: DataFrame) -> DataFrame:
     )
 
 
-def compact_windows(soundings: DataFrame, bounds, by_band: bool = True) -> DataFrame:
+def compact_windows(soundings: DataFrame, bounds, by_band: bool = True,
+                    label_col: str = "window_label") -> DataFrame:
     """:func:`compact_windowed` without tagging every level first.
 
     Rows are grouped during the scan by station, cycle, band and slot, where the
@@ -50,7 +51,7 @@ def compact_windows(soundings: DataFrame, bounds, by_band: bool = True) -> DataF
     """
     columns = ["station", "time", "pressure"] if by_band else ["station", "time"]
     if not bounds:
-        return expand_over(soundings.select(*columns), bounds)
+        return expand_over(soundings.select(*columns), bounds, label_col=label_col)
     time = F.col("time")
     starts = sorted({b.start for b in bounds})
     ends = sorted({b.end for b in bounds})
@@ -66,7 +67,7 @@ def compact_windows(soundings: DataFrame, bounds, by_band: bool = True) -> DataF
         keys.append(band_of("pressure").alias("band"))
         kept.append(F.max("pressure").alias("pressure"))
     groups = ranged.groupBy(*keys).agg(*kept)
-    return expand_over(groups.select(*columns), bounds)
+    return expand_over(groups.select(*columns), bounds, label_col=label_col)
 
 
 def station_launches(windowed: DataFrame) -> DataFrame:
