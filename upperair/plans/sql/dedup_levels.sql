@@ -1,4 +1,7 @@
 -- One delivered level per key (missing pressures equal), the latest landing winning, then the lowest seq.
+-- Timestamps are returned as naive UTC wall-clock values.
+SELECT q."station", timezone('UTC', q."time") AS "time", q."pressure", q."gph", q."t", q."td", q."wspd", q."wdir"
+FROM (
 WITH l AS (SELECT delivery_id, seq, station, timezone('UTC', date) AS time,
        CASE WHEN isnan(pressure) THEN NULL ELSE pressure END AS pressure,
        coalesce(CASE WHEN isnan(geopotential_height) THEN NULL ELSE geopotential_height END,
@@ -12,3 +15,4 @@ r AS (SELECT l.*, row_number() OVER (PARTITION BY l.station, l.time, l.pressure
       FROM l JOIN deliveries d USING (delivery_id)),
 dd AS (SELECT station, time, pressure, gph, t, td, wspd, wdir FROM r WHERE rn = 1)
 SELECT * FROM dd
+) q

@@ -1,4 +1,7 @@
 -- Keys delivered more than once and whether their copies differ.
+-- Timestamps are returned as naive UTC wall-clock values.
+SELECT q."station", timezone('UTC', q."time") AS "time", q."pressure", q."copies", q."deliveries", q."conflicting"
+FROM (
 WITH l AS (SELECT delivery_id, seq, station, timezone('UTC', date) AS time,
        CASE WHEN isnan(pressure) THEN NULL ELSE pressure END AS pressure,
        coalesce(CASE WHEN isnan(geopotential_height) THEN NULL ELSE geopotential_height END,
@@ -10,3 +13,4 @@ WITH l AS (SELECT delivery_id, seq, station, timezone('UTC', date) AS time,
 SELECT station, time, pressure, count(*) AS copies, count(DISTINCT delivery_id) AS deliveries,
        count(DISTINCT {'gph': gph, 't': t, 'td': td, 'wspd': wspd, 'wdir': wdir}) > 1 AS conflicting
 FROM l GROUP BY station, time, pressure HAVING count(*) >= 2
+) q

@@ -1,7 +1,11 @@
 -- Each stored row once per window holding it.
+-- Timestamps are returned as naive UTC wall-clock values.
+SELECT q."window_label", q."station", timezone('UTC', q."time") AS "time", q."pressure", q."gph", q."t", q."td", q."wspd", q."wdir"
+FROM (
 WITH b(window_label, days) AS (VALUES ('7d', 7), ('30d', 30), ('3mo', 90), ('6mo', 180), ('ytd', 181), ('1yr', 365)),
 bounds AS (SELECT window_label, TIMESTAMP '2025-06-30 12:00:00' - to_days(days) AS lo, TIMESTAMP '2025-06-30 12:00:00' AS hi FROM b),
 s AS (SELECT station, timezone('UTC', time) AS ts, pressure, gph, t, td, wspd, wdir, time FROM soundings),
 w AS (SELECT bounds.window_label, s.* FROM s JOIN bounds ON s.ts BETWEEN bounds.lo AND bounds.hi),
 n AS (SELECT window_label, count(DISTINCT station) AS n FROM w GROUP BY window_label)
 SELECT window_label, station, time, pressure, gph, t, td, wspd, wdir FROM w
+) q

@@ -1,4 +1,7 @@
 -- Headline figures of the 7d window.
+-- Timestamps are returned as naive UTC wall-clock values.
+SELECT timezone('UTC', q."latest_cycle") AS "latest_cycle", q."stations_reporting", q."pct_reporting", q."pct_text", q."cycles"
+FROM (
 WITH b(window_label, days) AS (VALUES ('7d', 7), ('30d', 30), ('3mo', 90), ('6mo', 180), ('ytd', 181), ('1yr', 365)),
 bounds AS (SELECT window_label, TIMESTAMP '2025-06-30 12:00:00' - to_days(days) AS lo, TIMESTAMP '2025-06-30 12:00:00' AS hi FROM b),
 s AS (SELECT station, timezone('UTC', time) AS ts, pressure, gph, t, td, wspd, wdir, time FROM soundings),
@@ -11,3 +14,4 @@ l AS (SELECT c.cycle, CAST(c.k AS INTEGER) AS stations_reporting, CAST(100 AS DO
 SELECT timezone('UTC', cycle) AS latest_cycle, stations_reporting, pct AS pct_reporting,
        printf('%.1f', pct) || '%' AS pct_text, (SELECT count(DISTINCT cycle) FROM l) AS cycles
 FROM l WHERE cycle = (SELECT max(cycle) FROM l)
+) q
