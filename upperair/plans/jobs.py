@@ -430,3 +430,9 @@ def pivot_band_stats_job(spark, tables_dir, window=WINDOW, metric="Wind speed (m
 def profile_reach_job(spark, tables_dir, end=METRICS_END, windows=None):
     """Per window and station, synoptic launches reaching above 200 hPa."""
     return metrics.profile_reach(_windowed(spark, tables_dir, end, windows))
+
+
+def temperature_bias_job(spark, tables_dir, end=METRICS_END, days=30):
+    """Per station and band, mean gap of daily temperature to the network's."""
+    bias = audits.temperature_bias(_in_window(spark, tables_dir, end, days))
+    return bias.withColumn("mean_bias", F.round("mean_bias", STATS_DECIMALS))
