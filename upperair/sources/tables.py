@@ -1,4 +1,4 @@
-"""Typed scans of landed and stored Parquet tables, and the keyed writes to them.
+"""Typed scans of landed and stored Parquet tables (writes are in ``store``).
 
 ``soundings`` is stored partitioned by UTC ``month`` so that an upsert rewrites
 only the months its batch touches and a time-range read prunes whole folders.
@@ -12,9 +12,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import AnalysisException
 
 from upperair import schemas
+from upperair.functions.time import utc_date
 
 # Declared schemas of the landed tables, by table name.
 LANDED = {
@@ -44,7 +45,7 @@ def read_table(spark: SparkSession, path: str, schema=schemas.SOUNDINGS) -> Data
     the declared columns are returned, in declared order.
     """
     names = [f.name for f in schema.fields]
-    extra = set() if "window_label" in names else {"month"}
+    extra = {"month"} if schema == schemas.SOUNDINGS else set()
     try:
         df = (
             spark.read.schema(_with_partitions(schema, extra))
@@ -66,8 +67,6 @@ def read_store(spark: SparkSession, root: str, months: list[str] | None = None,
     the ``month`` partition column, so untouched months are never listed or read;
     the range is also applied to ``time``, which Parquet statistics prune further.
     """
-    from pyspark.sql import functions as F
-
     schema = _with_partitions(schemas.SOUNDINGS, {"month"})
     try:
         df = spark.read.schema(schema).parquet(root)
@@ -95,6 +94,4 @@ def _with_partitions(schema, partition_cols):
 
 def month_of(time_col: str = "time"):
     """UTC ``yyyy-MM`` of an instant: the partition of the stored soundings."""
-    from upperair.functions.time import utc_date
-
     return F.date_format(utc_date(time_col), "yyyy-MM")
