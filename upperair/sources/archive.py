@@ -84,25 +84,24 @@ def classify_lines(lines: DataFrame, bucket_lines: int = BUCKET_LINES) -> DataFr
     Output: ``path, line_no, line, blank, is_header, header_ok, level_ok, hdr``
     where ``hdr`` is the nearest header above (``ok``, ``station``, ``time``).
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
-    header_ok, header = _header(text)
     base = lines.select(
         "path",
         "line_no",
         "line",
-        (F.col("line_no") / F.lit(bucket_lines)).cast("bigint").alias("bucket"),
-        text.alias("_text"),
-    ).select(
-        "*",
-        (F.trim(F.col("_text")) == "").alias("blank"),
-        F.col("_text").startswith("#").alias("is_header"),
+        F.floor(F.col("line_no") / F.lit(bucket_lines)).cast("bigint").alias("bucket"),
+        F.regexp_replace(F.col("line"), "\r$", "").alias("_text"),
     )
     text = F.col("_text")
+    header_ok, header = _header(text)
+    is_header = text.startswith("#")
+    blank = F.trim(text) == ""
     base = base.select(
         "*",
-        F.when(F.col("is_header"), header).alias("_own"),
-        (F.col("is_header") & F.coalesce(header_ok, F.lit(False))).alias("header_ok"),
-        (~F.col("is_header") & ~F.col("blank") & _level_ok(text)).alias("level_ok"),
+        blank.alias("blank"),
+        is_header.alias("is_header"),
+        F.when(is_header, header).alias("_own"),
+        (is_header & F.coalesce(header_ok, F.lit(False))).alias("header_ok"),
+        (~is_header & ~blank & _level_ok(text)).alias("level_ok"),
     )
 
     in_bucket = Window.partitionBy("path", "bucket").orderBy("line_no").rowsBetween(
