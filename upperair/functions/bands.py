@@ -23,3 +23,14 @@ def band_of(pressure: Column | str) -> Column:
         .when(p.between(200.0, 500.0), F.lit("500_200"))
         .when(p < 200.0, F.lit("lt_200"))
     )
+
+
+def band_code(pressure: Column | str) -> Column:
+    """Position of the band in :data:`BANDS` (0-3), or NULL: a cheap grouping key."""
+    p = F.col(pressure) if isinstance(pressure, str) else pressure
+    return (
+        F.when(p.between(850.0, 1000.0), F.lit(0))
+        .when(p.between(500.0, 850.0), F.lit(1))
+        .when(p.between(200.0, 500.0), F.lit(2))
+        .when(p < 200.0, F.lit(3))
+    )

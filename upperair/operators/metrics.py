@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from upperair.functions.bands import band_of
+from upperair.functions.bands import band_code, band_of
 from upperair.functions.time import is_synoptic, utc_date, utc_hour_start
 from upperair.operators.windows import expand_over
 
@@ -64,7 +64,7 @@ def compact_windows(soundings: DataFrame, bounds, by_band: bool = True,
     keys = [F.col("station"), utc_hour_start("time").alias("cycle"), slot.alias("slot")]
     kept = [F.max("time").alias("time")]
     if by_band:
-        keys.append(band_of("pressure").alias("band"))
+        keys.append(band_code("pressure").alias("band"))
         kept.append(F.max("pressure").alias("pressure"))
     groups = ranged.groupBy(*keys).agg(*kept)
     return expand_over(groups.select(*columns), bounds, label_col=label_col)
@@ -94,17 +94,20 @@ def station_count(windowed: DataFrame, labels: DataFrame | None = None) -> DataF
     )
 
 
-def _denominator(windowed: DataFrame) -> DataFrame:
+def _denominator(windowed: DataFrame, stations: DataFrame | None = None) -> DataFrame:
     # One row per label, so broadcasting it is bounded by the labels requested.
-    return F.broadcast(station_count(windowed))
+    return F.broadcast(station_count(windowed) if stations is None else stations)
 
 
-def launches_by_cycle(windowed: DataFrame) -> DataFrame:
-    """Stations reporting per 00/12 UTC cycle, and their share of N, per window."""
+def launches_by_cycle(windowed: DataFrame, stations: DataFrame | None = None) -> DataFrame:
+    """Stations reporting per 00/12 UTC cycle, and their share of N, per window.
+
+    ``stations`` (``window_label, stations``) may supply N computed elsewhere.
+    """
     counts = station_launches(windowed).groupBy("window_label", "cycle").agg(
         F.count("*").alias("stations_reporting")
     )
-    return counts.join(_denominator(windowed), "window_label").select(
+    return counts.join(_denominator(windowed, stations), "window_label").select(
         "window_label",
         "cycle",
         F.col("stations_reporting").cast("int").alias("stations_reporting"),
@@ -131,26 +134,26 @@ def band_presence(windowed: DataFrame) -> DataFrame:
     )
 
 
-def expected_reports(windowed: DataFrame) -> DataFrame:
+def expected_reports(windowed: DataFrame, stations: DataFrame | None = None) -> DataFrame:
     """Two reports a day for every station of the window, per observed day.
 
     The reference forms days x stations to count it; here the distinct days are
     joined to ``2 * N``, so the product is never built.
     """
     days = windowed.select("window_label", utc_date("time").alias("date")).distinct()
-    return days.join(_denominator(windowed), "window_label").select(
+    return days.join(_denominator(windowed, stations), "window_label").select(
         "window_label", "date", (F.col("stations") * 2).cast("bigint").alias("expected")
     )
 
 
-def missingness_by_band(windowed: DataFrame) -> DataFrame:
+def missingness_by_band(windowed: DataFrame, stations: DataFrame | None = None) -> DataFrame:
     """Percentage of expected station-cycle reports present per day and band.
 
     A present pair's day always holds rows, so its expected count is ``2 * N``
     of the window; the join to the observed days is therefore a join to N.
     """
     presence = band_presence(windowed)
-    return presence.join(_denominator(windowed), "window_label").select(
+    return presence.join(_denominator(windowed, stations), "window_label").select(
         "window_label",
         "date",
         "band",

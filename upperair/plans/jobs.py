@@ -46,7 +46,9 @@ def _windowed(spark, tables_dir, end, windows=None):
 
 def _compact(spark, tables_dir, end, windows=None, by_band=False):
     """Windowed rows reduced to one per window, station, cycle (and band); exact
-    for every metric that needs only which stations reported when (and where)."""
+    for every metric that needs only which stations reported when (and where).
+    Metrics whose groups are only window x station (N alone, staleness) use
+    the tagged rows instead: their map-side aggregation is already tiny."""
     return metrics.compact_windows(_table(spark, tables_dir, "soundings"),
                                    window_bounds(end, windows), by_band)
 
@@ -291,13 +293,13 @@ def station_launches_job(spark, tables_dir, end=METRICS_END, windows=None):
 
 def station_count_job(spark, tables_dir, end=METRICS_END, windows=None):
     """Exact distinct stations per window; 0 for an empty window."""
-    windowed = _compact(spark, tables_dir, end, windows)
+    windowed = _windowed(spark, tables_dir, end, windows)
     return metrics.station_count(windowed, label_frame(windowed, window_bounds(end, windows)))
 
 
 def approx_station_count_job(spark, tables_dir, end=METRICS_END, windows=None):
     """Approximate distinct stations per window."""
-    windowed = _compact(spark, tables_dir, end, windows)
+    windowed = _windowed(spark, tables_dir, end, windows)
     return metrics.approx_station_count(windowed, label_frame(windowed, window_bounds(end, windows)))
 
 
@@ -340,7 +342,7 @@ def approx_band_stats_daily_job(spark, tables_dir, end=METRICS_END, windows=None
 
 def station_uptime_job(spark, tables_dir, end=METRICS_END, as_of=METRICS_AS_OF, windows=None):
     """Last observation per window and station and its age in days."""
-    return metrics.station_uptime(_compact(spark, tables_dir, end, windows),
+    return metrics.station_uptime(_windowed(spark, tables_dir, end, windows),
                                   as_utc_instant(as_of, "as_of"))
 
 
