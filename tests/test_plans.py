@@ -47,7 +47,7 @@ def test_only_the_per_label_denominator_is_broadcast(spark, sf001):
     assert "partial_count(distinct" in text or "partial_count" in text
 
 
-def test_upsert_reads_only_touched_months(spark, tmp_path):
+def test_upsert_reads_only_touched_days(spark, tmp_path):
     import datetime as dt
 
     from upperair.sources.store import write_soundings
@@ -60,10 +60,10 @@ def test_upsert_reads_only_touched_months(spark, tmp_path):
               "td double, wspd double, wdir double")
     root = str(tmp_path / "store")
     write_soundings(spark.createDataFrame(rows, schema), root)
-    text = plan_text(read_store(spark, root, months=["2025-02"]))
-    assert "PartitionFilters: [isnotnull(month" in text and "2025-02" in text
-    assert read_store(spark, root, months=["2025-02"]).count() == 1
+    text = plan_text(read_store(spark, root, days=["2025-02-01"]))
+    assert "PartitionFilters: [isnotnull(day" in text and "2025-02-01" in text
+    assert read_store(spark, root, days=["2025-02-01"]).count() == 1
     ranged = read_store(spark, root, start=dt.datetime(2025, 1, 15, tzinfo=utc),
                         end=dt.datetime(2025, 3, 1, tzinfo=utc))
-    assert "PartitionFilters: [isnotnull(month" in plan_text(ranged)
+    assert "PartitionFilters: [isnotnull(day" in plan_text(ranged)
     assert ranged.count() == 2

@@ -47,7 +47,7 @@ def test_upsert_overwrites_with_nulls_and_is_idempotent(spark, stored):
         ("C", ts("2025-01-09 12:00"), 300.0, 9.0, -40.0, None, 20.0, 200.0),
     ], SCHEMA)
     info = upsert_soundings(spark, batch, stored)
-    assert info["months"] == ["2025-01"]
+    assert info["days"] == ["2025-01-08", "2025-01-09"]
     once = rows(read_table(spark, stored))
     upsert_soundings(spark, batch, stored)
     assert rows(read_table(spark, stored)) == once
@@ -221,15 +221,15 @@ def test_refresh_tables_equal_the_jobs(spark, sf001, tmp_path):
         assert rows(stored.select(*df.columns)) == rows(df), name
 
 
-def test_upsert_rewrites_only_changed_months(spark, stored):
+def test_upsert_rewrites_only_changed_days(spark, stored):
     same = spark.createDataFrame(
         [("B", ts("2024-12-31 12:00"), 500.0, 5.0, -20.0, -25.0, 9.0, 10.0)], SCHEMA)
-    assert upsert_soundings(spark, same, stored)["months"] == []
+    assert upsert_soundings(spark, same, stored)["days"] == []
     repeated_key = spark.createDataFrame(
         [("A", ts("2025-01-08 00:00"), None, None, None, None, 7.0, 90.0)], SCHEMA)
-    assert upsert_soundings(spark, repeated_key, stored)["months"] == ["2025-01"]
-    assert upsert_soundings(spark, repeated_key, stored)["months"] == []
+    assert upsert_soundings(spark, repeated_key, stored)["days"] == ["2025-01-08"]
+    assert upsert_soundings(spark, repeated_key, stored)["days"] == []
     changed = same.withColumn("t", F.lit(-21.0)).unionByName(repeated_key)
-    assert upsert_soundings(spark, changed, stored)["months"] == ["2024-12"]
+    assert upsert_soundings(spark, changed, stored)["days"] == ["2024-12-31"]
     got = {(r.station, r.pressure): r.t for r in read_table(spark, stored).collect()}
     assert got[("B", 500.0)] == -21.0 and len(got) == 3

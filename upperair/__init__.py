@@ -1,7 +1,7 @@
 """Upper-air observation analytics on Spark.
 
 Decodes weather-balloon (radiosonde) deliveries, normalises and deduplicates their
-pressure levels, upserts them into a month-partitioned Parquet table, and computes
+pressure levels, upserts them into a day-partitioned Parquet table, and computes
 network-health metrics (reporting rates per launch cycle, data presence per pressure
 band, exact daily quantiles, station staleness) over trailing windows.
 

@@ -1,10 +1,11 @@
 """Keyed writes to the stored tables.
 
-``soundings`` lives under ``<root>`` partitioned by UTC ``month``. An upsert
+``soundings`` lives under ``<root>`` partitioned by UTC ``day``. An upsert
 stages its batch in the shared checkpoint folder (cutting lineage, so a lost
 executor recomputes from the staged files, not from the raw deliveries), reads
-only the stored months the batch touches, merges, stages the merged months and
-then overwrites exactly those month folders. One writer at a time.
+only the stored days the batch touches, finds the days it would change,
+merges, stages the merged days and then overwrites exactly those day folders.
+One writer at a time.
 
 Metric tables live under ``<root>/<name>`` partitioned by ``window_label``;
 replacing labels overwrites their folders and clears a label whose new result
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from upperair import schemas
 from upperair.operators.levels import key_match, merge_levels
 from upperair.session import fresh_dir, use_job_conf
-from upperair.sources.tables import month_of, read_store, read_table
+from upperair.sources.tables import day_of, read_store, read_table
 
 
 def _stage(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
@@ -32,16 +33,16 @@ def _stage(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
 
 
 def _sorted_for_write(df: DataFrame) -> DataFrame:
-    # ``rebalance`` lets adaptive execution split an oversized month (one busy
+    # ``rebalance`` lets adaptive execution split an oversized day (one busy
     # station can hold a large share) across several writer tasks.
-    return df.sortWithinPartitions("month", "station", "time", F.col("pressure").asc_nulls_last())
+    return df.sortWithinPartitions("day", "station", "time", F.col("pressure").asc_nulls_last())
 
 
 def write_soundings(df: DataFrame, root: str, mode: str = "overwrite") -> None:
-    """Write soundings partitioned by month, sorted within files by the key."""
-    rows = df.select(*schemas.SOUNDING_COLUMNS, month_of("time").alias("month"))
-    _sorted_for_write(rows.hint("rebalance", "month")).write.mode(mode).partitionBy(
-        "month"
+    """Write soundings partitioned by UTC day, sorted within files by the key."""
+    rows = df.select(*schemas.SOUNDING_COLUMNS, day_of("time").alias("day"))
+    _sorted_for_write(rows.hint("rebalance", "day")).write.mode(mode).partitionBy(
+        "day"
     ).parquet(root)
 
 
@@ -53,10 +54,10 @@ def replace_soundings(spark: SparkSession, df: DataFrame, root: str) -> None:
     write_soundings(staged, root, mode="overwrite")
 
 
-def _changed_months(staged: DataFrame, stored: DataFrame) -> list[str]:
-    """Months where merging the batch would change the stored rows.
+def _changed_days(staged: DataFrame, stored: DataFrame) -> list[str]:
+    """Days where merging the batch would change the stored rows.
 
-    A month is unchanged when every batch row is already stored exactly (all
+    A day is unchanged when every batch row is already stored exactly (all
     eight columns, missing values equal) as the only row of its key. So it is
     enough to find batch rows with no identical stored row, and batch keys
     stored more than once.
@@ -66,46 +67,46 @@ def _changed_months(staged: DataFrame, stored: DataFrame) -> list[str]:
     for c in cols:
         cond = staged[c].eqNullSafe(stored[c])
         same_row = cond if same_row is None else same_row & cond
-    new_rows = staged.join(stored, same_row, "left_anti").select("month")
+    new_rows = staged.join(stored, same_row, "left_anti").select("day")
     repeated = stored.groupBy(*schemas.KEY).agg(F.count("*").alias("_n")).filter("_n > 1")
-    keys = staged.select(*schemas.KEY, "month")
-    repeated_keys = keys.join(repeated, key_match(keys, repeated), "left_semi").select("month")
-    return sorted(r["month"] for r in new_rows.union(repeated_keys).distinct().collect())
+    keys = staged.select(*schemas.KEY, "day")
+    repeated_keys = keys.join(repeated, key_match(keys, repeated), "left_semi").select("day")
+    return sorted(r["day"] for r in new_rows.union(repeated_keys).distinct().collect())
 
 
 def upsert_soundings(spark: SparkSession, batch: DataFrame, root: str) -> dict:
     """Merge a batch holding one row per key into the stored table at ``root``.
 
     Matched keys (missing pressures equal) take the batch's measures, NULLs
-    included; new keys are added; nothing is deleted. Only months whose rows
+    included; new keys are added; nothing is deleted. Only days whose rows
     would change are rewritten, so an empty batch or a re-run writes nothing.
-    Returns ``{"batch_rows": n, "months": [months rewritten]}``.
+    Returns ``{"batch_rows": n, "days": [days rewritten]}``.
     """
     use_job_conf(spark)
     staged = _stage(
-        batch.select(*schemas.SOUNDING_COLUMNS, month_of("time").alias("month")),
+        batch.select(*schemas.SOUNDING_COLUMNS, day_of("time").alias("day")),
         spark, "upsert-batch",
     )
-    touched = sorted(r["month"] for r in staged.select("month").distinct().collect())
+    touched = sorted(r["day"] for r in staged.select("day").distinct().collect())
     if not touched:
-        return {"batch_rows": 0, "months": []}
-    months = _changed_months(staged, read_store(spark, root, months=touched))
-    if not months:
-        return {"batch_rows": staged.count(), "months": []}
-    target = read_store(spark, root, months=months)
-    merged = merge_levels(target, staged.filter(F.col("month").isin(*months)).drop("month"))
+        return {"batch_rows": 0, "days": []}
+    days = _changed_days(staged, read_store(spark, root, days=touched))
+    if not days:
+        return {"batch_rows": staged.count(), "days": []}
+    target = read_store(spark, root, days=days)
+    merged = merge_levels(target, staged.filter(F.col("day").isin(*days)).drop("day"))
     merged_staged = _stage(
-        merged.select(*schemas.SOUNDING_COLUMNS, month_of("time").alias("month")),
+        merged.select(*schemas.SOUNDING_COLUMNS, day_of("time").alias("day")),
         spark, "upsert-merged",
     )
     (
-        _sorted_for_write(merged_staged.hint("rebalance", "month"))
+        _sorted_for_write(merged_staged.hint("rebalance", "day"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
+        .partitionBy("day")
         .parquet(root)
     )
-    return {"batch_rows": staged.count(), "months": months}
+    return {"batch_rows": staged.count(), "days": days}
 
 
 def replace_window(df: DataFrame, root: str, name: str, labels: list[str]) -> dict[str, int]:

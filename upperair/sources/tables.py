@@ -1,7 +1,7 @@
 """Typed scans of landed and stored Parquet tables (writes are in ``store``).
 
-``soundings`` is stored partitioned by UTC ``month`` so that an upsert rewrites
-only the months its batch touches and a time-range read prunes whole folders.
+``soundings`` is stored partitioned by UTC ``day`` so that an upsert rewrites
+only the days its batch changes and a time-range read prunes whole folders.
 Metric tables are partitioned by ``window_label`` so that a refresh replaces
 exactly the labels it computed.
 """
@@ -41,11 +41,11 @@ def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_table(spark: SparkSession, path: str, schema=schemas.SOUNDINGS) -> DataFrame:
     """Typed scan of a stored table; a table not yet written reads as empty.
 
-    Partition columns (``month``, ``window_label``) are read as strings and only
+    Partition columns (``day``, ``window_label``) are read as strings and only
     the declared columns are returned, in declared order.
     """
     names = [f.name for f in schema.fields]
-    extra = {"month"} if schema == schemas.SOUNDINGS else set()
+    extra = {"day"} if schema == schemas.SOUNDINGS else set()
     try:
         df = (
             spark.read.schema(_with_partitions(schema, extra))
@@ -59,25 +59,25 @@ def read_table(spark: SparkSession, path: str, schema=schemas.SOUNDINGS) -> Data
     return df.select(*names)
 
 
-def read_store(spark: SparkSession, root: str, months: list[str] | None = None,
+def read_store(spark: SparkSession, root: str, days: list[str] | None = None,
                start=None, end=None) -> DataFrame:
-    """The stored soundings at ``root``, pruned to whole month folders.
+    """The stored soundings at ``root``, pruned to whole day folders.
 
-    ``months`` (``yyyy-MM``) and a ``start``/``end`` range both become filters on
-    the ``month`` partition column, so untouched months are never listed or read;
+    ``days`` (``yyyy-MM-dd``) and a ``start``/``end`` range both become filters on
+    the ``day`` partition column, so untouched days are never listed or read;
     the range is also applied to ``time``, which Parquet statistics prune further.
     """
-    schema = _with_partitions(schemas.SOUNDINGS, {"month"})
+    schema = _with_partitions(schemas.SOUNDINGS, {"day"})
     try:
         df = spark.read.schema(schema).parquet(root)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
             raise
         return spark.createDataFrame([], schemas.SOUNDINGS)
-    if months is not None:
-        df = df.filter(F.col("month").isin(*months))
+    if days is not None:
+        df = df.filter(F.col("day").isin(*days))
     if start is not None and end is not None:
-        df = df.filter(F.col("month").between(start.strftime("%Y-%m"), end.strftime("%Y-%m")))
+        df = df.filter(F.col("day").between(start.strftime("%Y-%m-%d"), end.strftime("%Y-%m-%d")))
         df = df.filter(F.col("time").between(F.lit(start), F.lit(end)))
     return df.select(*schemas.SOUNDING_COLUMNS)
 
@@ -92,6 +92,6 @@ def _with_partitions(schema, partition_cols):
     return T.StructType(fields)
 
 
-def month_of(time_col: str = "time"):
-    """UTC ``yyyy-MM`` of an instant: the partition of the stored soundings."""
-    return F.date_format(utc_date(time_col), "yyyy-MM")
+def day_of(time_col: str = "time"):
+    """UTC ``yyyy-MM-dd`` of an instant: the partition of the stored soundings."""
+    return utc_date(time_col).cast("string")
