@@ -9,9 +9,10 @@ exactly 75 % meets in some table with probability 0.9994, a closer one sooner.
 
 Every link is confirmed on the full sets. In each table entry all documents are
 first compared with the earliest one, which joins most copies at a cost linear
-in their number. Only documents left outside their entry's main component are
-then compared with the rest of the entry, so no link that could join two
-components is missed and a large group of copies never makes all its pairs.
+in their number. Only documents left outside their entry's largest component are
+then compared with the others, in blocks of bounded size that give one link for
+each component reached. So no link that could join two components is missed,
+and a large group of copies never makes all its pairs.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from upperair.llm.words import chunks, mix, shingles, word_hashes
 
 HALVES = 10
 MIN_PERCENT = 75
+BLOCK_SHINGLES = 200_000
 
 _SEEDS = np.random.default_rng(75).integers(1, 1 << 63, (2, HALVES, 2), dtype=np.uint64) | np.uint64(1)
 
@@ -95,28 +97,58 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _rest(entries: DataFrame, joined: DataFrame) -> DataFrame:
-    """Pairs of one table entry that the comparison with its earliest document left in two components.
+def _apart(entries: DataFrame, joined: DataFrame) -> DataFrame:
+    """The documents of table entries that still hold several components, by the largest of these.
 
-    One of each pair is outside the entry's main component. Pairs that agree in
-    under 3 of their 20 half keys can't overlap by 75 % but in 1 case of 10,000.
+    ``side`` is ``out`` for documents that aren't of that component ``main``. Large
+    groups are cut into a grid of blocks, each with some of all documents and some
+    of those outside.
     """
     now = entries.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "root", F.coalesce("root", "set_id")
     )
     main = (
-        now.groupBy("key", "root").agg(F.count("*").alias("n"))
-        .groupBy("key").agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.count("*").alias("parts"))
-        .filter("parts > 1")
+        now.groupBy("half", "other", "root").agg(F.count("*").alias("n"))
+        .groupBy("half", "other").agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.count("*").alias("parts"))
+        .filter("parts > 1").drop("parts")
     )
-    open_ = staged(now.join(main, "key").drop("parts"), "open-entries")
-    x, y = open_.filter("root != main").alias("x"), open_.alias("y")
-    agree = F.size(F.array_intersect("x.left", "y.left")) + F.size(F.array_intersect("x.right", "y.right"))
-    near = 100 * F.least("x.n_shingles", "y.n_shingles") >= MIN_PERCENT * F.greatest("x.n_shingles", "y.n_shingles")
-    once = (F.col("y.root") == F.col("y.main")) | (F.col("x.set_id") < F.col("y.set_id"))
-    return x.join(
-        y, (F.col("x.key") == F.col("y.key")) & (F.col("x.root") != F.col("y.root")) & once & near & (agree >= 3)
-    ).select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
+    rows = staged(
+        now.join(main, ["half", "other"]).select("main", "set_id", "root", "n_shingles").distinct(), "apart"
+    )
+    blocks = lambda n: F.ceil(F.sum(n) / BLOCK_SHINGLES).alias
+    sizes = rows.groupBy("main").agg(
+        blocks(F.col("n_shingles"))("all_blocks"),
+        blocks(F.when(F.col("root") != F.col("main"), F.col("n_shingles")))("out_blocks"),
+    )
+    rows = rows.join(sizes, "main")
+    own = lambda n: F.pmod(F.xxhash64("set_id"), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    inside = rows.select("main", "set_id", "root", F.lit("all").alias("side"), own("all_blocks").alias("i"), every("out_blocks").alias("j"))
+    outside = rows.filter("root != main").select(
+        "main", "set_id", "root", F.lit("out").alias("side"), own("out_blocks").alias("j"), every("all_blocks").alias("i")
+    )
+    return inside.unionByName(outside)
+
+
+def _links_of_block(block: pa.Table) -> pa.Table:
+    """Links from the block's documents outside to others, one for each component reached."""
+    side = np.asarray(block.column("side").to_pylist())
+    found = [np.asarray(x.values) for x in block.column("shingles")]
+    ids, roots = np.asarray(block.column("set_id")), np.asarray(block.column("root"))
+    every = np.flatnonzero(side == "all")
+    a, b = [], []
+    if len(every):
+        sizes = np.array([len(found[i]) for i in every])
+        values, at = np.unique(np.concatenate([found[i] for i in every]), return_inverse=True)
+        starts = np.cumsum(sizes) - sizes
+        for i in np.flatnonzero(side == "out"):
+            hit = np.isin(values, found[i], assume_unique=True)
+            both = np.add.reduceat(hit[at], starts, dtype=np.int64)
+            near = (100 * both >= MIN_PERCENT * (sizes + len(found[i]) - both)) & (roots[every] != roots[i])
+            _, one = np.unique(roots[every][near], return_index=True)
+            b += ids[every][near][one].tolist()
+            a += [int(ids[i])] * len(one)
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -142,17 +174,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles"),
              F.first("left").alias("left"), F.first("right").alias("right"))
     )
-    halves = staged(classes.select("*", F.explode("left").alias("half")), "half-keys")
+    classes = staged(classes, "distinct-sets")
+    halves = staged(classes.select("set_id", "first", "right", "n_shingles", F.explode("left").alias("half")), "half-keys")
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).filter("n > 1").select("half")
-    full = halves.join(shared, "half").select(
-        "set_id", "first", "n_shingles", "left", "right", "half", F.explode("right").alias("other")
-    ).withColumn("key", F.xxhash64("half", "other")).drop("half", "other")
-    full = staged(full, "table-keys")
+    full = halves.join(shared, "half").select("set_id", "first", "n_shingles", "half", F.explode("right").alias("other"))
     tables = (
-        full.groupBy("key").agg(F.min(F.struct("first", "set_id"))["set_id"].alias("pivot"), F.count("*").alias("n"))
+        full.groupBy("half", "other")
+        .agg(F.min(F.struct("first", "set_id"))["set_id"].alias("pivot"), F.count("*").alias("n"))
         .filter("n > 1").drop("n")
     )
-    entries = staged(full.join(tables, "key"), "table-entries")
+    entries = staged(full.join(tables, ["half", "other"]), "table-entries")
 
     wanted = entries.select(F.col("first").alias("doc_id")).distinct()
     sets = staged(
@@ -161,7 +192,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     pairs = entries.filter("set_id != pivot").select(F.col("pivot").alias("a"), F.col("set_id").alias("b")).distinct()
     links = staged(_confirmed(pairs, sets), "confirmed")
-    more = _confirmed(_rest(entries, components(links)), sets)
+    apart = _apart(entries, components(links)).join(sets, "set_id")
+    more = apart.groupBy("main", "i", "j").applyInArrow(_links_of_block, "a long, b long")
     joined = components(links.unionByName(more))
 
     roots = classes.select("set_id", "first").join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")
