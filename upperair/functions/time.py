@@ -19,7 +19,10 @@ UTC = dt.timezone.utc
 def instant_from_utc_wall_clock(col: Column | str) -> Column:
     """Read a zone-less timestamp as a UTC wall-clock time and return the instant."""
     ntz = F.col(col) if isinstance(col, str) else col
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), ntz).cast("timestamp")
+    return F.make_timestamp(
+        F.year(ntz), F.month(ntz), F.day(ntz), F.hour(ntz), F.minute(ntz),
+        F.extract(F.lit("SECOND"), ntz), F.lit("UTC"),
+    )
 
 
 def _micros(col: Column | str) -> Column:

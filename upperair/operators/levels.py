@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from upperair.functions.bands import band_of
-from upperair.functions.joins import small_side
 from upperair.functions.time import (
     as_utc_instant,
     instant_from_utc_wall_clock,
@@ -131,14 +130,14 @@ def assign_cycle(df: DataFrame) -> DataFrame:
 def restrict_to_stations(levels: DataFrame, stations: DataFrame) -> DataFrame:
     """Levels of listed stations only; exact match, a repeated ID adds nothing."""
     ids = stations.select("station").distinct()
-    return levels.join(small_side(ids), "station", "left_semi")
+    return levels.join(ids, "station", "left_semi")
 
 
 def with_landing(levels: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Adds the delivery's ``landed_at``; the planner broadcasts the manifest only
-    when its size estimate is under the broadcast threshold."""
+    """Adds the delivery's ``landed_at``. Levels of a delivery that isn't registered
+    stay, without it, and so give way to every registered one."""
     manifest = deliveries.select("delivery_id", "landed_at")
-    return levels.join(manifest, "delivery_id")
+    return levels.join(manifest, "delivery_id", "left")
 
 
 def keep_first(levels: DataFrame, order: list[Column], key: list[str] | None = None) -> DataFrame:
@@ -154,7 +153,7 @@ def keep_first(levels: DataFrame, order: list[Column], key: list[str] | None = N
 
 def landing_order() -> list[Column]:
     """Latest landing first, ties to the larger delivery id, then the lowest seq."""
-    return [F.col("landed_at").desc(), F.col("delivery_id").desc(), F.col("seq").asc()]
+    return [F.col("landed_at").desc_nulls_last(), F.col("delivery_id").desc_nulls_last(), F.col("seq").asc()]
 
 
 def dedup_levels(levels: DataFrame, deliveries: DataFrame | None = None,

@@ -24,12 +24,6 @@ class Window:
     end: dt.datetime
 
 
-def ytd_days(end: dt.datetime) -> int:
-    """Length of the year-to-date window: whole days since 1 January 00:00, plus one."""
-    jan1 = end.replace(month=1, day=1, hour=0)
-    return (end - jan1).days + 1
-
-
 def window_bounds(end, windows: list[str] | None = None) -> list[Window]:
     """Bounds of the requested labels, all ending at ``end``.
 
@@ -43,7 +37,7 @@ def window_bounds(end, windows: list[str] | None = None) -> list[Window]:
         raise ValueError(f"unknown window label(s): {unknown}; known: {ALL_WINDOWS}")
     out = []
     for label in dict.fromkeys(labels):
-        days = WINDOW_DAYS[label] or ytd_days(end)
+        days = WINDOW_DAYS[label] or end.timetuple().tm_yday
         out.append(Window(label, end - dt.timedelta(days=days), end))
     return out
 

@@ -20,6 +20,7 @@ from upperair.operators.levels import (
     normalize_levels,
     select_delivered,
     restrict_to_stations,
+    with_landing,
 )
 from upperair.schemas import SOUNDING_COLUMNS
 from upperair.session import use_job_conf
@@ -51,8 +52,8 @@ def archive_levels(archive_lines: DataFrame, deliveries: DataFrame) -> tuple[Dat
     files = deliveries.filter(F.col("source") == "archive").select(
         "path", "delivery_id", F.col("station").alias("file_station")
     )
-    levels = decoded.join(files, "path")
-    failed = errors.select("path").distinct().join(files, "path").select("path", "file_station")
+    levels = decoded.join(files, "path", "left")
+    failed = errors.select("path").distinct().join(files, "path", "left").select("path", "file_station")
     return levels, failed
 
 
@@ -68,8 +69,7 @@ def _drop_failed_stations(levels: DataFrame, failed: DataFrame) -> DataFrame:
 
 
 def _landing_keep_first(levels: DataFrame, deliveries: DataFrame) -> DataFrame:
-    ranked = levels.join(deliveries.select("delivery_id", "landed_at"), "delivery_id")
-    return keep_first(ranked, landing_order()).select(*SOUNDING_COLUMNS)
+    return keep_first(with_landing(levels, deliveries), landing_order()).select(*SOUNDING_COLUMNS)
 
 
 def service_batch(level_batches, deliveries, station_lines, end, days=DEFAULT_DAYS,
@@ -121,7 +121,7 @@ def archive_batch_by_file(archive_lines, deliveries, station_lines, end, days=DE
         "path", "delivery_id", F.col("station").alias("file_station")
     )
     bad = errors.select("path").distinct()
-    levels = decoded.join(files, "path").join(bad, "path", "left_anti")
+    levels = decoded.join(files, "path", "left").join(bad, "path", "left_anti")
     levels = restrict_to_stations(levels, read_station_list(station_lines))
     levels = filter_time_range(levels, end, days)
     if not all_hours:
@@ -132,11 +132,16 @@ def archive_batch_by_file(archive_lines, deliveries, station_lines, end, days=DE
 
 def ingest_archive_files(spark: SparkSession, archive_lines, deliveries, station_lines,
                          root: str, end, days=DEFAULT_DAYS, all_hours=False) -> dict:
-    """Decode landed archive files and upsert them into the soundings at ``root``."""
+    """Decode landed archive files and upsert them into the soundings at ``root``.
+
+    The result's ``report`` is a table of what became of each listed station; see
+    :func:`ingest_report`.
+    """
     end = as_utc_instant(end)
     use_job_conf(spark)
     batch, _ = archive_batch(archive_lines, deliveries, station_lines, end, days, all_hours)
-    return upsert_soundings(spark, batch, root)
+    report = ingest_report(archive_lines, deliveries, station_lines, end, days, all_hours)
+    return upsert_soundings(spark, batch, root) | {"report": report}
 
 
 def ingest_report(archive_lines, deliveries, station_lines, end, days=DEFAULT_DAYS,
@@ -183,6 +188,18 @@ def replay_batch(level_batches, archive_lines, deliveries, station_lines, end,
     return _landing_keep_first(both, deliveries)
 
 
+def require_registered(arrived: DataFrame, deliveries: DataFrame, key: str) -> None:
+    """Raise if any arrived row's ``key`` isn't in the delivery manifest.
+
+    A streamed ingest then fails before its checkpoint moves on, and reads the same
+    arrivals again once they are registered.
+    """
+    known = deliveries.filter(F.col(key).isNotNull()).select(key)
+    missing = [r[0] for r in arrived.select(key).distinct().join(known, key, "left_anti").take(5)]
+    if missing:
+        raise LookupError(f"deliveries not registered yet, by {key}: {missing}")
+
+
 def delivered_since(level_batches: DataFrame, deliveries: DataFrame, since) -> DataFrame:
     """Normalised levels of deliveries landed at or after ``since``, one row per key
     (latest landing wins), with no time, hour or station filter."""

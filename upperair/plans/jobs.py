@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from upperair.functions.time import UTC, as_utc_instant
 from upperair.operators import audits, levels, metrics, views
-from upperair.operators.windows import expand_windows, label_frame, window_bounds
+from upperair.operators.windows import ALL_WINDOWS, expand_windows, label_frame, window_bounds
 from upperair.plans import ingest
 from upperair.plans.refresh import refresh_metrics
 from upperair.session import fresh_dir, use_job_conf
@@ -363,8 +363,9 @@ def refresh_metrics_job(spark, tables_dir, root=None, end=METRICS_END, as_of=MET
 
 
 def query_launches_job(spark, tables_dir, window="7d", end=METRICS_END):
-    """The reporting series of one window."""
-    return views.query_launches(launches_by_cycle_job(spark, tables_dir, end, [window]), window)
+    """The reporting series of one window; a label that doesn't exist has no rows."""
+    known = [w for w in ALL_WINDOWS if w == window]
+    return views.query_launches(launches_by_cycle_job(spark, tables_dir, end, known), window)
 
 
 def query_missingness_job(spark, tables_dir, window=WINDOW, end=METRICS_END):

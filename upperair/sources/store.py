@@ -4,7 +4,7 @@
 stages its batch in the shared checkpoint folder (cutting lineage, so a lost
 executor recomputes from the staged files, not from the raw deliveries), reads
 only the stored days the batch touches, finds the days it would change,
-merges, stages the merged days and then overwrites exactly those day folders.
+merges and overwrites exactly those day folders.
 One writer at a time.
 
 Metric tables live under ``<root>/<name>`` partitioned by ``window_label``;
@@ -95,12 +95,11 @@ def upsert_soundings(spark: SparkSession, batch: DataFrame, root: str) -> dict:
         return {"batch_rows": staged.count(), "days": []}
     target = read_store(spark, root, days=days)
     merged = merge_levels(target, staged.filter(F.col("day").isin(*days)).drop("day"))
-    merged_staged = _stage(
-        merged.select(*schemas.SOUNDING_COLUMNS, day_of("time").alias("day")),
-        spark, "upsert-merged",
-    )
+    merged = merged.select(*schemas.SOUNDING_COLUMNS, day_of("time").alias("day"))
+    # New files replace a day's folder only after all tasks have ended, so the
+    # days can be read while they are rewritten.
     (
-        _sorted_for_write(merged_staged.hint("rebalance", "day"))
+        _sorted_for_write(merged.hint("rebalance", "day"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
@@ -125,7 +124,7 @@ def replace_window(df: DataFrame, root: str, name: str, labels: list[str]) -> di
         F.count("*").alias("n")).collect()}
     if counts:
         (
-            staged.repartition("window_label")
+            staged.hint("rebalance", "window_label")
             .sortWithinPartitions(*[f.name for f in schema.fields])
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

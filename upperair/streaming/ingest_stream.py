@@ -40,12 +40,15 @@ def start_level_ingest(spark: SparkSession, landing: str, deliveries: Callable[[
     """Stream landed level-batch files into the soundings at ``root``.
 
     ``deliveries`` returns the current delivery manifest; it is read at every
-    micro-batch so deliveries registered after the start are known.
+    micro-batch so deliveries registered after the start are known. Arrivals that
+    aren't registered stop the query; started again, it reads them again.
     """
     use_job_conf(spark)
 
     def merge_arrivals(arrived: DataFrame, _epoch: int) -> None:
-        batch = ingest.service_batch(arrived, deliveries(), station_lines, end, days, all_hours)
+        manifest = deliveries()
+        ingest.require_registered(arrived, manifest, "delivery_id")
+        batch = ingest.service_batch(arrived, manifest, station_lines, end, days, all_hours)
         upsert_soundings(arrived.sparkSession, batch, root)
 
     writer = (
@@ -63,19 +66,23 @@ def start_archive_ingest(spark: SparkSession, landing: str, deliveries: Callable
                          once: bool = True) -> StreamingQuery:
     """Stream landed archive files (``path, line_no, line`` rows) into soundings.
 
-    A file that fails to decode contributes nothing; its quarantined lines are
-    appended to ``quarantine`` for the ingest report. Other files of the same
-    station still load.
+    A file that fails to decode contributes nothing. Its undecodable lines go to
+    ``<quarantine>/lines``, and its path and station to ``<quarantine>/files``, in a
+    folder for each micro-batch that a retry replaces. Other files of the same
+    station still load. Files that aren't registered stop the query; started again,
+    it reads them again.
     """
     use_job_conf(spark)
 
-    def merge_arrivals(arrived: DataFrame, _epoch: int) -> None:
+    def merge_arrivals(arrived: DataFrame, epoch: int) -> None:
         session = arrived.sparkSession
         manifest = deliveries()
+        ingest.require_registered(arrived, manifest, "path")
         batch, failed, errors = ingest.archive_batch_by_file(
             arrived, manifest, station_lines, end, days, all_hours
         )
-        errors.write.mode("append").parquet(quarantine)
+        for name, rows in (("lines", errors), ("files", failed.select("path", "file_station"))):
+            rows.write.mode("overwrite").parquet(f"{quarantine}/{name}/epoch={epoch}")
         upsert_soundings(session, batch, root)
 
     writer = (
