@@ -5,7 +5,7 @@ least 75 %. Candidates share a table key. With ``HALVES`` keys on the left and a
 many on the right, each made of two minwise hashes, every pair of a left and a
 right key names a table: 10 + 10 short keys serve 100 tables, so a document
 needs 40 minwise hashes where separate tables would need 400. A linked pair at
-exactly 75 % meets in some table with probability 0.9994, a closer one sooner.
+exactly 75 % meets in some table with probability 0.9995, a closer one sooner.
 
 Every link is confirmed on the full sets. In each table entry all documents are
 first compared with the earliest one, which joins most copies at a cost linear
