@@ -22,7 +22,7 @@ from upperair.operators.levels import (
     restrict_to_stations,
     with_landing,
 )
-from upperair.schemas import SOUNDING_COLUMNS
+from upperair.schemas import KEY, SOUNDING_COLUMNS
 from upperair.session import use_job_conf
 from upperair.sources.archive import decode_archive
 from upperair.sources.catalog import read_station_list
@@ -167,6 +167,25 @@ def ingest_report(archive_lines, deliveries, station_lines, end, days=DEFAULT_DA
     )
 
 
+def service_report(level_batches, station_lines, end, days=DEFAULT_DAYS, all_hours=False) -> DataFrame:
+    """Per listed station, what the scheduled service ingest makes of its deliveries.
+
+    ``delivered`` counts its levels as they came and ``rows`` those that the merge gets.
+    ``status`` is 'ok', 'skipped' if none of its levels is in the range and hours, or
+    'empty' if it sent none.
+    """
+    end = as_utc_instant(end)
+    listed = read_station_list(station_lines).select("station").distinct()
+    merged = service_levels(level_batches, listed, end, days, all_hours).select(*KEY).distinct()
+    rows = merged.groupBy("station").agg(F.count("*").alias("rows"))
+    delivered = level_batches.groupBy("station").agg(F.count("*").alias("delivered"))
+    status = F.when(F.col("rows") > 0, "ok").when(F.col("delivered") > 0, "skipped").otherwise("empty")
+    return (
+        listed.join(delivered, "station", "left").join(rows, "station", "left").fillna(0, ["delivered", "rows"])
+        .select("station", status.alias("status"), "delivered", "rows")
+    )
+
+
 def replay_batch(level_batches, archive_lines, deliveries, station_lines, end,
                  days=DEFAULT_DAYS, all_hours=False) -> DataFrame:
     """Every delivery, service and archive together, reduced to one row per key.

@@ -14,17 +14,19 @@ folders below the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from upperair.functions.time import UTC, as_utc_instant
-from upperair.operators import audits, levels, metrics, views
+from upperair.operators import audits, levels, metrics, soundings, views
 from upperair.operators.windows import ALL_WINDOWS, expand_windows, label_frame, window_bounds
 from upperair.plans import ingest
 from upperair.plans.refresh import refresh_metrics
 from upperair.session import fresh_dir, use_job_conf
 from upperair.sources import archive, catalog
+from upperair.sources.store import write_soundings
 from upperair.sources.tables import read_landed, read_table, table_path
 
 METRICS_END = dt.datetime(2025, 6, 30, 12, tzinfo=UTC)
@@ -439,3 +441,32 @@ def temperature_bias_job(spark, tables_dir, end=METRICS_END, days=30):
     """Per station and band, mean gap of daily temperature to the network's."""
     bias = audits.temperature_bias(_in_window(spark, tables_dir, end, days))
     return bias.withColumn("mean_bias", F.round("mean_bias", STATS_DECIMALS))
+
+
+# Single soundings and stations
+
+
+def ingest_report_service_job(spark, tables_dir, end=INGEST_END, days=ingest.DEFAULT_DAYS):
+    """Per listed station, whether the scheduled service ingest loads, skips or lacks its levels."""
+    return ingest.service_report(_table(spark, tables_dir, "level_batches"),
+                                 _table(spark, tables_dir, "station_list_lines"), end, days)
+
+
+def band_stats_by_station_job(spark, tables_dir):
+    """Daily medians per station and band beside the network's."""
+    return soundings.band_stats_by_station(_table(spark, tables_dir, "soundings"))
+
+
+def precipitable_water_job(spark, tables_dir):
+    """Precipitable water of every stored sounding."""
+    return soundings.precipitable_water(_table(spark, tables_dir, "soundings"))
+
+
+def screen_soundings_job(spark, tables_dir, root=None):
+    """Split the stored soundings into clean rows, written to ``<root>/soundings``, and
+    faulty ones, written to ``<root>/quarantine`` and returned with their faults."""
+    root = root or fresh_dir(spark, "screened")
+    marked = _table(spark, tables_dir, "soundings").withColumn("faults", soundings.faults_of_level())
+    write_soundings(marked.filter("faults = ''"), os.path.join(root, "soundings"))
+    marked.filter("faults != ''").write.parquet(os.path.join(root, "quarantine"))
+    return spark.read.schema(marked.schema).parquet(os.path.join(root, "quarantine"))
