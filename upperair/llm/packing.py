@@ -256,7 +256,8 @@ def pack(pieces: DataFrame, limit: int = SEQUENCE_TOKENS) -> DataFrame:
                 [*names, "sequence_id", "offset"],
             )
 
-    return rows.join(firsts, ["_task", "length"]).mapInArrow(place, f"{schema}, sequence_id long, offset long")
+    # The first numbers grow with the tasks, so they are shuffled to the pieces and never broadcast.
+    return rows.join(firsts.hint("merge"), ["_task", "length"]).mapInArrow(place, f"{schema}, sequence_id long, offset long")
 
 
 def packed_documents(docs: DataFrame, tokenizer: str, limit: int = SEQUENCE_TOKENS) -> DataFrame:
