@@ -47,6 +47,12 @@ def test_only_the_per_label_denominator_is_broadcast(spark, sf001):
     assert "partial_count(distinct" in text or "partial_count" in text
 
 
+@pytest.mark.parametrize("name", ["station_reporting_rate", "profile_reach"])
+def test_station_figures_scan_the_levels_once(spark, sf001, name):
+    text = plan_text(getattr(jobs, f"{name}_job")(spark, sf001))
+    assert len(re.findall(r"^\(\d+\) Scan parquet", text, flags=re.M)) == 1
+
+
 def test_upsert_reads_only_touched_days(spark, tmp_path):
     import datetime as dt
 

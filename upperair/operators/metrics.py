@@ -38,7 +38,7 @@ def compact_windowed(windowed: DataFrame) -> DataFrame:
 
 
 def compact_windows(soundings: DataFrame, bounds, by_band: bool = True,
-                    label_col: str = "window_label") -> DataFrame:
+                    label_col: str = "window_label", top: bool = False) -> DataFrame:
     """:func:`compact_windowed` without tagging every level first.
 
     Rows are grouped during the scan by station, cycle, band and slot, where the
@@ -47,9 +47,9 @@ def compact_windows(soundings: DataFrame, bounds, by_band: bool = True,
     Only the compact rows (one per group) are then tagged with their windows.
     The level rows are read once and never replicated. Without ``by_band`` the
     groups ignore pressure, which then is not read at all (for metrics that do
-    not look at bands).
+    not look at bands). With ``top`` they keep their lowest pressure.
     """
-    columns = ["station", "time", "pressure"] if by_band else ["station", "time"]
+    columns = ["station", "time", "pressure"] if by_band or top else ["station", "time"]
     if not bounds:
         return expand_over(soundings.select(*columns), bounds, label_col=label_col)
     time = F.col("time")
@@ -65,7 +65,8 @@ def compact_windows(soundings: DataFrame, bounds, by_band: bool = True,
     kept = [F.max("time").alias("time")]
     if by_band:
         keys.append(band_code("pressure").alias("band"))
-        kept.append(F.max("pressure").alias("pressure"))
+    if by_band or top:
+        kept.append((F.min if top else F.max)("pressure").alias("pressure"))
     groups = ranged.groupBy(*keys).agg(*kept)
     return expand_over(groups.select(*columns), bounds, label_col=label_col)
 
@@ -342,16 +343,14 @@ def station_reporting_rate(windowed: DataFrame, bounds) -> DataFrame:
     expected = F.create_map(*[
         x for b in bounds for x in (F.lit(b.label), F.lit(synoptic_instants(b.start, b.end)))
     ])
-    stations = windowed.select("window_label", "station").distinct()
-    reported = station_launches(windowed).groupBy("window_label", "station").agg(
-        F.count("*").alias("reported")
-    )
+    launch = F.when(is_synoptic("time"), utc_hour_start("time"))
     return (
-        stations.join(reported, ["window_label", "station"], "left")
+        windowed.groupBy("window_label", "station")
+        .agg(F.count_distinct(launch).alias("reported"))
         .select(
             "window_label",
             "station",
-            F.coalesce("reported", F.lit(0)).cast("int").alias("cycles_reported"),
+            F.col("reported").cast("int").alias("cycles_reported"),
             expected[F.col("window_label")].cast("int").alias("cycles_expected"),
         )
         .withColumn(

@@ -24,7 +24,7 @@ from upperair.operators.levels import (
 )
 from upperair.schemas import KEY, SOUNDING_COLUMNS
 from upperair.session import use_job_conf
-from upperair.sources.archive import decode_archive
+from upperair.sources.archive import archive_decode_errors, failed_files, read_landing, read_sounding_archive
 from upperair.sources.catalog import read_station_list
 from upperair.sources.store import upsert_soundings, write_soundings
 
@@ -48,12 +48,11 @@ def archive_levels(archive_lines: DataFrame, deliveries: DataFrame) -> tuple[Dat
     number) and ``file_station``; ``failed`` is one row per file with at least
     one undecodable line, with its delivery's station.
     """
-    decoded, errors = decode_archive(archive_lines)
     files = deliveries.filter(F.col("source") == "archive").select(
         "path", "delivery_id", F.col("station").alias("file_station")
     )
-    levels = decoded.join(files, "path", "left")
-    failed = errors.select("path").distinct().join(files, "path", "left").select("path", "file_station")
+    levels = read_sounding_archive(archive_lines).join(files, "path", "left")
+    failed = failed_files(archive_lines).join(files, "path", "left").select("path", "file_station")
     return levels, failed
 
 
@@ -116,18 +115,17 @@ def archive_batch_by_file(archive_lines, deliveries, station_lines, end, days=DE
     """Like :func:`archive_batch`, but only failed files are dropped, not their
     stations. Returns ``(batch, failed files, quarantined lines)``."""
     end = as_utc_instant(end)
-    decoded, errors = decode_archive(archive_lines)
     files = deliveries.filter(F.col("source") == "archive").select(
         "path", "delivery_id", F.col("station").alias("file_station")
     )
-    bad = errors.select("path").distinct()
-    levels = decoded.join(files, "path", "left").join(bad, "path", "left_anti")
+    bad = failed_files(archive_lines)
+    levels = read_sounding_archive(archive_lines).join(files, "path", "left").join(bad, "path", "left_anti")
     levels = restrict_to_stations(levels, read_station_list(station_lines))
     levels = filter_time_range(levels, end, days)
     if not all_hours:
         levels = filter_synoptic(levels)
     failed = bad.join(files, "path", "left")
-    return _landing_keep_first(levels, deliveries), failed, errors
+    return _landing_keep_first(levels, deliveries), failed, archive_decode_errors(archive_lines)
 
 
 def ingest_archive_files(spark: SparkSession, archive_lines, deliveries, station_lines,
@@ -148,11 +146,12 @@ def ingest_report(archive_lines, deliveries, station_lines, end, days=DEFAULT_DA
                   all_hours=False) -> DataFrame:
     """Per listed station: 'failed', 'ok' or 'empty', and its rows in the batch."""
     batch, failed = archive_batch(archive_lines, deliveries, station_lines, end, days, all_hours)
-    listed = read_station_list(station_lines)
+    return _station_report(read_station_list(station_lines), failed.select(F.col("file_station").alias("station")), batch)
+
+
+def _station_report(listed: DataFrame, failed: DataFrame, batch: DataFrame) -> DataFrame:
     rows = batch.groupBy("station").agg(F.count("*").alias("rows"))
-    failed_ids = failed.select(F.col("file_station").alias("station")).distinct().withColumn(
-        "failed", F.lit(True)
-    )
+    failed_ids = failed.distinct().withColumn("failed", F.lit(True))
     joined = listed.join(failed_ids, "station", "left").join(rows, "station", "left")
     status = (
         F.when(F.col("failed"), F.lit("failed"))
@@ -167,6 +166,31 @@ def ingest_report(archive_lines, deliveries, station_lines, end, days=DEFAULT_DA
     )
 
 
+def load_station_files(spark: SparkSession, landing: str, station_files, station_lines, root: str,
+                       quarantine: str) -> dict:
+    """Load the station text files below ``landing`` into the soundings at ``root``.
+
+    ``station_files`` names each file's path below ``landing``, its station and when it
+    landed. Levels of listed stations at 00 and 12 UTC are merged, those of the file that
+    landed last winning; a station with an undecodable file is left out whole. A file
+    that isn't named yet counts for the station in its headers and gives way to the others.
+    Undecodable lines are written to the new folder ``quarantine``, and the result's
+    ``report`` tells what became of each listed station.
+    """
+    use_job_conf(spark)
+    lines, listed = read_landing(spark, landing), read_station_list(station_lines)
+    files = station_files.select("path", F.col("station").alias("file_station"), "landed_at")
+    levels = read_sounding_archive(lines).join(files, "path", "left").withColumn(
+        "station", F.coalesce("file_station", "station")
+    )
+    failed = failed_files(lines).join(files, "path").select(F.col("file_station").alias("station")).distinct()
+    levels = filter_synoptic(restrict_to_stations(levels, listed).join(failed, "station", "left_anti"))
+    order = [F.col("landed_at").desc_nulls_last(), F.col("path").desc(), F.col("seq").asc()]
+    batch = keep_first(levels, order).select(*SOUNDING_COLUMNS)
+    archive_decode_errors(lines).write.parquet(quarantine)
+    return upsert_soundings(spark, batch, root) | {"report": _station_report(listed, failed, batch)}
+
+
 def service_report(level_batches, station_lines, end, days=DEFAULT_DAYS, all_hours=False) -> DataFrame:
     """Per listed station, what the scheduled service ingest makes of its deliveries.
 

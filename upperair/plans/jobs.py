@@ -312,7 +312,7 @@ def launches_by_cycle_job(spark, tables_dir, end=METRICS_END, windows=None):
 
 def approx_launches_by_cycle_job(spark, tables_dir, end=METRICS_END, windows=None):
     """Launches per cycle from distinct-count sketches."""
-    return metrics.approx_launches_by_cycle(_compact(spark, tables_dir, end, windows))
+    return metrics.approx_launches_by_cycle(_windowed(spark, tables_dir, end, windows))
 
 
 def band_presence_job(spark, tables_dir, end=METRICS_END, windows=None):
@@ -434,7 +434,8 @@ def pivot_band_stats_job(spark, tables_dir, window=WINDOW, metric="Wind speed (m
 
 def profile_reach_job(spark, tables_dir, end=METRICS_END, windows=None):
     """Per window and station, synoptic launches reaching above 200 hPa."""
-    return metrics.profile_reach(_windowed(spark, tables_dir, end, windows))
+    return metrics.profile_reach(metrics.compact_windows(
+        _table(spark, tables_dir, "soundings"), window_bounds(end, windows), by_band=False, top=True))
 
 
 def temperature_bias_job(spark, tables_dir, end=METRICS_END, days=30):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from upperair.functions.time import as_utc_instant
 from upperair.operators import metrics
 from upperair.operators.windows import expand_windows, window_bounds
-from upperair.session import fresh_dir, use_job_conf
+from upperair.session import scratch_dir, use_job_conf
 from upperair.sources.store import replace_window
 
 METRIC_NAMES = ["launches_by_cycle", "missingness_by_band", "band_stats_daily", "station_uptime"]
@@ -47,20 +47,20 @@ def refresh_metrics(spark: SparkSession, soundings: DataFrame, metrics_root: str
         as_of = as_utc_instant(as_of, "as_of")
     labels = [b.label for b in window_bounds(end, windows)]
     use_job_conf(spark)
-    compact = _stage_compact(spark, soundings, end, labels) if set(tables or METRIC_NAMES) - {
-        "band_stats_daily"} else None
-    frames = compute_metrics(soundings, end, labels, as_of, compact)
     written = []
-    for name in tables or METRIC_NAMES:
-        counts = replace_window(frames[name], metrics_root, name, labels)
-        written += [(label, name, counts[label]) for label in labels]
+    with scratch_dir(spark, "metrics-compact") as path:
+        compact = _stage_compact(spark, soundings, end, labels, path) if set(tables or METRIC_NAMES) - {
+            "band_stats_daily"} else None
+        frames = compute_metrics(soundings, end, labels, as_of, compact)
+        for name in tables or METRIC_NAMES:
+            counts = replace_window(frames[name], metrics_root, name, labels)
+            written += [(label, name, counts[label]) for label in labels]
     return spark.createDataFrame(written, "window_label string, table_name string, rows bigint")
 
 
-def _stage_compact(spark: SparkSession, soundings: DataFrame, end, labels) -> DataFrame:
+def _stage_compact(spark: SparkSession, soundings: DataFrame, end, labels, path: str) -> DataFrame:
     """Scan and tag the levels once; keep one row per window, station, cycle and
-    band in the shared checkpoint folder for the three metrics that need no more."""
-    path = fresh_dir(spark, "metrics-compact")
+    band in the new folder ``path`` for the three metrics that need no more."""
     metrics.compact_windows(soundings, window_bounds(end, labels)).write.parquet(path)
     return spark.read.schema(
         "window_label string, station string, time timestamp, pressure double"

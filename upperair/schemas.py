@@ -54,6 +54,15 @@ ARCHIVE_LINES = T.StructType(
     ]
 )
 
+STATION_FILES = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("station", T.StringType()),
+        T.StructField("landed_at", T.TimestampType()),
+        T.StructField("kind", T.StringType()),
+    ]
+)
+
 TEXT_LINES = T.StructType(
     [T.StructField("line_no", T.LongType()), T.StructField("line", T.StringType())]
 )

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -51,3 +53,14 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path below :func:`shared_dir`, named after ``name``."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+@contextmanager
+def scratch_dir(spark: SparkSession, name: str) -> Iterator[str]:
+    """A :func:`fresh_dir` for one step's intermediate rows, deleted when the step is over."""
+    made = fresh_dir(spark, name)
+    try:
+        yield made
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(made)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

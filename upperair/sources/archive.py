@@ -18,6 +18,8 @@ buckets that follow. No task ever holds more than one bucket of one file.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -159,6 +161,23 @@ def _errors_of(classified: DataFrame) -> DataFrame:
     return classified.filter(bad).select("path", "line_no", "line")
 
 
+def failed_files(lines: DataFrame) -> DataFrame:
+    """Paths of the files that :func:`archive_decode_errors` lists a line of.
+
+    This needs no header lookup: a file fails if a line of its own doesn't decode, or
+    if a level comes before the first header.
+    """
+    text = F.regexp_replace("line", "\r$", "")
+    is_header, number = text.startswith("#"), F.col("line_no")
+    decodes = F.when(is_header, F.coalesce(_header(text)[0], F.lit(False))).otherwise(_level_ok(text))
+    return (
+        lines.filter(F.trim(text) != "").groupBy("path")
+        .agg(F.max(~decodes).alias("_bad"), F.min(number).alias("_first"),
+             F.min(F.when(is_header, number)).alias("_header"))
+        .filter("_bad or _header is null or _first < _header").select("path")
+    )
+
+
 def read_sounding_archive(lines: DataFrame, bucket_lines: int = BUCKET_LINES) -> DataFrame:
     """Decoded levels: ``path, seq (= line_no), station, time, pressure, gph, t,
     td, wspd, wdir``; soundings whose hour is unknown (99) give no rows."""
@@ -178,14 +197,14 @@ def decode_archive(lines: DataFrame, bucket_lines: int = BUCKET_LINES) -> tuple[
 
 
 def read_archive_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Landed archive text files as ``(path, line_no, line)``.
+    """Landed archive text files, or all files below a folder, as ``(path, line_no, line)``.
 
     A line's number is its split's byte offset plus its position within the
     split, plus one. A split of ``n`` bytes holds at most ``n`` lines, so the
     numbers increase along a file without routing a file through one task; they
     are ordered but not consecutive across splits.
     """
-    scanned = spark.read.text(paths).select(
+    scanned = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_row"),
@@ -200,6 +219,14 @@ def read_archive_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
+def read_landing(spark: SparkSession, landing: str) -> DataFrame:
+    """All text files below the folder ``landing``, with paths relative to it."""
+    place = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"  # scheme and host, which either path may lack
+    below = len(re.sub(place, "", landing).rstrip("/")) + 2
+    path = F.substr(F.regexp_replace("path", place, ""), F.lit(below))
+    return read_archive_text(spark, landing).withColumn("path", path)
+
+
 def read_sounding_archive_files(spark: SparkSession, paths: str | list[str],
                                 bucket_lines: int = BUCKET_LINES) -> DataFrame:
     """Decoded levels straight from landed archive text files (text or gzip)."""

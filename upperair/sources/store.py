@@ -21,15 +21,14 @@ from pyspark.sql import functions as F
 
 from upperair import schemas
 from upperair.operators.levels import key_match, merge_levels
-from upperair.session import fresh_dir, use_job_conf
+from upperair.session import scratch_dir, use_job_conf
 from upperair.sources.tables import day_of, read_store, read_table
 
 
-def _stage(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
-    """Write ``df`` to a new folder in the shared checkpoint folder and read it back."""
-    path = fresh_dir(spark, name)
+def _stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` and read it back."""
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _sorted_for_write(df: DataFrame) -> DataFrame:
@@ -50,8 +49,8 @@ def replace_soundings(spark: SparkSession, df: DataFrame, root: str) -> None:
     """Replace the whole stored table with ``df``, staged first so the old files
     can be read while the new ones are produced."""
     use_job_conf(spark)
-    staged = _stage(df.select(*schemas.SOUNDING_COLUMNS), spark, "soundings-replace")
-    write_soundings(staged, root, mode="overwrite")
+    with scratch_dir(spark, "soundings-replace") as path:
+        write_soundings(_stage(df.select(*schemas.SOUNDING_COLUMNS), path), root, mode="overwrite")
 
 
 def _changed_days(staged: DataFrame, stored: DataFrame) -> list[str]:
@@ -83,10 +82,12 @@ def upsert_soundings(spark: SparkSession, batch: DataFrame, root: str) -> dict:
     Returns ``{"batch_rows": n, "days": [days rewritten]}``.
     """
     use_job_conf(spark)
-    staged = _stage(
-        batch.select(*schemas.SOUNDING_COLUMNS, day_of("time").alias("day")),
-        spark, "upsert-batch",
-    )
+    with scratch_dir(spark, "upsert-batch") as path:
+        staged = _stage(batch.select(*schemas.SOUNDING_COLUMNS, day_of("time").alias("day")), path)
+        return _merge_staged(spark, staged, root)
+
+
+def _merge_staged(spark: SparkSession, staged: DataFrame, root: str) -> dict:
     touched = sorted(r["day"] for r in staged.select("day").distinct().collect())
     if not touched:
         return {"batch_rows": 0, "days": []}
@@ -119,18 +120,19 @@ def replace_window(df: DataFrame, root: str, name: str, labels: list[str]) -> di
     path = os.path.join(root, name)
     schema = schemas.METRIC_TABLES[name]
     chosen = df.filter(F.col("window_label").isin(*labels)) if labels else df.limit(0)
-    staged = _stage(chosen.select(*[f.name for f in schema.fields]), spark, f"metric-{name}")
-    counts = {r["window_label"]: r["n"] for r in staged.groupBy("window_label").agg(
-        F.count("*").alias("n")).collect()}
-    if counts:
-        (
-            staged.hint("rebalance", "window_label")
-            .sortWithinPartitions(*[f.name for f in schema.fields])
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("window_label")
-            .parquet(path)
-        )
+    with scratch_dir(spark, f"metric-{name}") as scratch:
+        staged = _stage(chosen.select(*[f.name for f in schema.fields]), scratch)
+        counts = {r["window_label"]: r["n"] for r in staged.groupBy("window_label").agg(
+            F.count("*").alias("n")).collect()}
+        if counts:
+            (
+                staged.hint("rebalance", "window_label")
+                .sortWithinPartitions(*[f.name for f in schema.fields])
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("window_label")
+                .parquet(path)
+            )
     for label in labels:
         if label not in counts:
             spark.createDataFrame([], _without_label(schema)).write.mode("overwrite").parquet(

@@ -23,6 +23,8 @@ LANDED = {
     "level_batches": schemas.LEVEL_BATCHES,
     "deliveries": schemas.DELIVERIES,
     "archive_lines": schemas.ARCHIVE_LINES,
+    "station_files": schemas.STATION_FILES,
+    "station_file_lines": schemas.ARCHIVE_LINES,
     "inventory_lines": schemas.TEXT_LINES,
     "station_list_lines": schemas.TEXT_LINES,
 }
