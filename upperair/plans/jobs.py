@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from upperair.functions.time import UTC, as_utc_instant
-from upperair.operators import audits, levels, metrics, soundings, views
+from upperair.operators import audits, coverage, levels, metrics, soundings, views
 from upperair.operators.windows import ALL_WINDOWS, expand_windows, label_frame, window_bounds
 from upperair.plans import ingest
 from upperair.plans.refresh import refresh_metrics
@@ -113,6 +113,17 @@ def state_coverage_job(spark, tables_dir, end=METRICS_END, days=30):
     return audits.state_coverage(inventory, active, _in_window(spark, tables_dir, end, days))
 
 
+def launch_coverage_gaps_job(spark, tables_dir, end=METRICS_END, days=30):
+    """For every launch missed in the window, the nearest station that did launch."""
+    start, stop = levels.time_range(end, days)
+    half_day = dt.timedelta(hours=12)
+    first = stop.replace(hour=stop.hour // 12 * 12, minute=0, second=0, microsecond=0)
+    cycles = [first - i * half_day for i in range((first - start) // half_day + 1)]
+    inventory = catalog.read_station_inventory(_table(spark, tables_dir, "inventory_lines"), keep_line_no=True)
+    gaps = coverage.launch_coverage_gaps(_in_window(spark, tables_dir, end, days), inventory, cycles)
+    return gaps.withColumn("distance_km", F.round("distance_km", STATS_DECIMALS))
+
+
 def silent_listed_stations_job(spark, tables_dir, end=METRICS_END, days=30):
     """Listed stations with no observation in the window."""
     return audits.silent_listed_stations(
