@@ -16,9 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from upperair.llm.page_text import main_text
-from upperair.llm.tables import read_corpus, staged
+from upperair.llm.tables import put_back, read_corpus, set_aside, staged
 from upperair.llm.url_rules import host_and_path
 
 SLOTS = 1 << 13
@@ -92,9 +93,11 @@ def identify(rows: DataFrame, model: TextModel) -> DataFrame:
     stay; those named like a result are replaced. Ties go to the first language in
     alphabetical order. Repeated rows are each identified.
     """
-    rows = rows.drop("language", "confidence", "_text_says", "domain")
+    columns = rows.drop("text", "language", "confidence").columns
+    rows = rows.select(*set_aside(columns), "text", "declared", "address", "host")
     n, codes = len(model.languages), model.languages
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "text")
+    weighed = ("text", "declared", "address")
+    schema = T.StructType([f for f in rows.schema if f.name not in weighed]).add("text_says", T.ArrayType(T.DoubleType()))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,13 +107,13 @@ def identify(rows: DataFrame, model: TextModel) -> DataFrame:
                     if said in codes:
                         logs[i] += np.log((1 - trust) / n)
                         logs[i, codes.index(said)] += np.log(trust + (1 - trust) / n) - np.log((1 - trust) / n)
-            names = [c for c in batch.schema.names if c != "text"]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(list(logs), pa.list_(pa.float64()))], [*names, "_text_says"])
+            names = [c for c in batch.schema.names if c not in weighed]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(list(logs), pa.list_(pa.float64()))], [*names, "text_says"])
 
-    known = staged(rows.mapInArrow(weigh, f"{schema}, _text_says array<double>"), "language-evidence")
+    known = staged(rows.mapInArrow(weigh, schema), "language-evidence")
     known = known.withColumn("domain", F.regexp_extract("host", r"([^.]*\.?[^.]*)$", 1))
 
-    best = F.array_position("_text_says", F.array_max("_text_says")).cast("int") - 1
+    best = F.array_position("text_says", F.array_max("text_says")).cast("int") - 1
     votes = known.filter("host is not null").groupBy("domain", "host", best.alias("k")).agg(F.count("*").alias("n"))
     votes = staged(votes, "language-votes")
     each = lambda total: F.array(*(F.sum(F.when(F.col("k") == k, F.col(total)).otherwise(0)).cast("double") for k in range(n)))
@@ -124,14 +127,13 @@ def identify(rows: DataFrame, model: TextModel) -> DataFrame:
     domains = votes.groupBy("domain").agg(each("n").alias("d")).select("domain", shrunk("d", F.lit(top.tolist())).alias("prior"))
     hosts = votes.groupBy("domain", "host").agg(each("n").alias("h")).join(domains, "domain")
     hosts = hosts.select("host", shrunk("h", F.col("prior")).alias("prior"))
-    says = F.zip_with("_text_says", F.coalesce("prior", F.lit(top.tolist())), lambda a, p: a + F.log(p))
-    most = F.array_max("_all")
-    share = 1 / F.aggregate("_all", F.lit(0.0), lambda a, x: a + F.exp(x - most))
-    language = F.get(F.lit(codes), F.array_position("_all", most).cast("int") - 1)
+    says = F.zip_with("text_says", F.coalesce("prior", F.lit(top.tolist())), lambda a, p: a + F.log(p))
+    most = F.array_max("all_says")
+    share = 1 / F.aggregate("all_says", F.lit(0.0), lambda a, x: a + F.exp(x - most))
+    language = F.get(F.lit(codes), F.array_position("all_says", most).cast("int") - 1)
     return (
-        known.join(hosts, "host", "left").withColumn("_all", says)
-        .withColumn("language", language).withColumn("confidence", share)
-        .drop("_all", "_text_says", "prior", "domain")
+        known.join(hosts, "host", "left").withColumn("all_says", says)
+        .select(*put_back(columns), language.alias("language"), share.alias("confidence"))
     )
 
 

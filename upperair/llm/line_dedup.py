@@ -149,8 +149,9 @@ def _lines_to_drop(docs: DataFrame) -> DataFrame:
 
 def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        *names, lost = batch.schema.names
         texts, total, gone = [], [], []
-        for text, drop in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("_drop").to_pylist()):
+        for text, drop in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column(lost).to_pylist()):
             lines = (text or b"").split(b"\n")
             kept = lines
             if drop:
@@ -159,7 +160,7 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             texts.append(text if kept is lines else b"\n".join(kept))
             total.append(len(lines))
             gone.append(len(lines) - len(kept))
-        columns = {n: batch.column(n) for n in batch.schema.names if n != "_drop"}
+        columns = {n: batch.column(n) for n in names}
         columns["text"] = pa.array(texts, pa.binary()).cast(pa.string())
         columns |= {"n_lines": pa.array(total, pa.int64()), "n_dropped": pa.array(gone, pa.int64())}
         yield pa.RecordBatch.from_pydict(columns)
@@ -176,9 +177,10 @@ def drop_common_lines(docs: DataFrame) -> DataFrame:
     holders. Rows that repeat a ``doc_id`` each count, and each lose or keep their lines.
     """
     docs = docs.drop("n_lines", "n_dropped")
-    drop = _lines_to_drop(docs.select("doc_id", "text")).groupBy("doc_id").agg(F.collect_set("key").alias("_drop"))
+    lost = max(docs.columns, key=len) + "_"  # longer than every column's name, so not one of them
+    drop = _lines_to_drop(docs.select("doc_id", "text")).groupBy("doc_id").agg(F.collect_set("key").alias(lost))
     schema = T.StructType([*docs.schema.fields]).add("n_lines", "long").add("n_dropped", "long")
-    return docs.join(drop, "doc_id", "left").select(*docs.columns, "_drop").mapInArrow(_without_lines, schema)
+    return docs.join(drop, "doc_id", "left").select(*docs.columns, lost).mapInArrow(_without_lines, schema)
 
 
 def line_dedup_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from upperair.llm.tables import read_corpus
+from upperair.llm.tables import put_back, read_corpus, set_aside
 
 # Host and path prefix, with the verdict for the host, its subdomains and all paths that start so.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -88,13 +88,14 @@ def judge_urls(urls: DataFrame, rules: dict[str, str] | None = None) -> DataFram
     """
     rules = RULES if rules is None else rules
     host, path = host_and_path(F.col("url"))
-    urls = urls.drop("host", "path", "rule", "rule_verdict", "template", "learnt", "verdict")
-    urls = urls.withColumn("host", host).withColumn("path", path)
+    columns = urls.drop("host", "path", "rule", "template", "verdict").columns
+    urls = urls.select(*set_aside(columns), host.alias("host"), path.alias("path"))
     urls = urls.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     verdict = F.coalesce(*(F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()), F.lit(None).cast("string"))
     urls = _templates(urls.withColumn("rule_verdict", verdict))
     judged = urls.join(_verdicts(urls), ["host", "template"], "left")
-    return judged.withColumn("verdict", F.coalesce("rule_verdict", "learnt")).drop("rule_verdict", "learnt")
+    verdict = F.coalesce("rule_verdict", "learnt").alias("verdict")
+    return judged.select(*put_back(columns), "host", "path", "rule", "template", verdict)
 
 
 def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
