@@ -53,6 +53,14 @@ def test_station_figures_scan_the_levels_once(spark, sf001, name):
     assert len(re.findall(r"^\(\d+\) Scan parquet", text, flags=re.M)) == 1
 
 
+@pytest.mark.parametrize("name", ["launches_by_cycle", "missingness_by_band"])
+def test_network_shares_scan_the_levels_once(spark, sf001, name):
+    shares = getattr(jobs, f"{name}_job")(spark, sf001)
+    shares.collect()
+    run = plan_text(shares).split("Initial Plan")[0]
+    assert "ReusedExchange" in run and run.count("Scan parquet") == 1
+
+
 def test_upsert_reads_only_touched_days(spark, tmp_path):
     import datetime as dt
 

@@ -34,3 +34,8 @@ def band_code(pressure: Column | str) -> Column:
         .when(p.between(200.0, 500.0), F.lit(2))
         .when(p < 200.0, F.lit(3))
     )
+
+
+def band_floor(code: Column | str) -> Column:
+    """The lowest pressure bounding the band of a :func:`band_code`; it lies in that band."""
+    return F.get(F.array(*map(F.lit, (850.0, 500.0, 200.0, 0.0))), F.col(code) if isinstance(code, str) else code)

@@ -12,12 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from upperair.functions.bands import band_code, band_of
+from upperair.functions.bands import band_code, band_floor, band_of
 from upperair.functions.time import is_synoptic, utc_date, utc_hour_start
 from upperair.operators.windows import expand_over
 
 
-
 def compact_windowed(windowed: DataFrame) -> DataFrame:
     """One row per (window, station, cycle, band) standing in for its levels.
 
@@ -47,7 +46,9 @@ def compact_windows(soundings: DataFrame, bounds, by_band: bool = True,
     Only the compact rows (one per group) are then tagged with their windows.
     The level rows are read once and never replicated. Without ``by_band`` the
     groups ignore pressure, which then is not read at all (for metrics that do
-    not look at bands). With ``top`` they keep their lowest pressure.
+    not look at bands); with it, ``pressure`` is the band's floor. With ``top`` groups
+    keep their lowest pressure. The groups hold nothing that only one metric needs, so
+    parts of a query that start from them share a single scan and shuffle.
     """
     columns = ["station", "time", "pressure"] if by_band or top else ["station", "time"]
     if not bounds:
@@ -65,9 +66,11 @@ def compact_windows(soundings: DataFrame, bounds, by_band: bool = True,
     kept = [F.max("time").alias("time")]
     if by_band:
         keys.append(band_code("pressure").alias("band"))
-    if by_band or top:
-        kept.append((F.min if top else F.max)("pressure").alias("pressure"))
+    if top:
+        kept.append(F.min("pressure").alias("pressure"))
     groups = ranged.groupBy(*keys).agg(*kept)
+    if by_band and not top:
+        groups = groups.withColumn("pressure", band_floor("band"))
     return expand_over(groups.select(*columns), bounds, label_col=label_col)
 
 
@@ -127,19 +130,19 @@ def band_presence(windowed: DataFrame) -> DataFrame:
             utc_hour_start("time").alias("cycle"),
             band_of("pressure").alias("band"),
         )
-        .filter(F.col("band").isNotNull())
         .distinct()
     )
+    # Rows without a band go by their count of 0. A filter on the band itself would move
+    # into the scan, which the denominator could then no longer share.
     return pairs.groupBy("window_label", utc_date("cycle").alias("date"), "band").agg(
-        F.count("*").alias("present_pairs")
-    )
+        F.count("band").alias("present_pairs")
+    ).filter("present_pairs > 0")
 
 
 def expected_reports(windowed: DataFrame, stations: DataFrame | None = None) -> DataFrame:
     """Two reports a day for every station of the window, per observed day.
 
-    The reference forms days x stations to count it; here the distinct days are
-    joined to ``2 * N``, so the product is never built.
+    The distinct days are joined to ``2 * N``, so days x stations is never built.
     """
     days = windowed.select("window_label", utc_date("time").alias("date")).distinct()
     return days.join(_denominator(windowed, stations), "window_label").select(
