@@ -233,3 +233,17 @@ def test_upsert_rewrites_only_changed_days(spark, stored):
     assert upsert_soundings(spark, changed, stored)["days"] == ["2024-12-31"]
     got = {(r.station, r.pressure): r.t for r in read_table(spark, stored).collect()}
     assert got[("B", 500.0)] == -21.0 and len(got) == 3
+
+
+def test_a_correction_rewrites_one_part_of_its_day(spark, tmp_path):
+    root = tmp_path / "soundings"
+    data = [(f"S{i}", ts("2025-01-08 00:00"), 850.0, 1.0, 5.0, 1.0, 2.0, 3.0) for i in range(40)]
+    day = spark.createDataFrame(data, SCHEMA)
+    upsert_soundings(spark, day, str(root), parts=4)
+    before = {p: p.stat().st_mtime_ns for p in root.rglob("*.parquet")}
+    info = upsert_soundings(spark, day.filter("station = 'S7'").withColumn("t", F.lit(6.0)), str(root))
+    after = {p: p.stat().st_mtime_ns for p in root.rglob("*.parquet")}
+    assert len(info["folders"]) == 1 and info["days"] == ["2025-01-08"]
+    assert {p.parent.name for p in before} == {f"part={i}of4" for i in range(4)}
+    assert len({p.parent for p, at in before.items() if after.get(p) != at}) == 1
+    assert {r["station"]: r["t"] for r in read_table(spark, str(root)).collect()} == {f"S{i}": 6.0 if i == 7 else 5.0 for i in range(40)}

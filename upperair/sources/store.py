@@ -1,10 +1,11 @@
 """Keyed writes to the stored tables.
 
-``soundings`` lives under ``<root>`` partitioned by UTC ``day``. An upsert
+``soundings`` lives under ``<root>`` partitioned by UTC ``day`` and ``part``, a
+share of the stations. An upsert
 stages its batch in the shared checkpoint folder (cutting lineage, so a lost
 executor recomputes from the staged files, not from the raw deliveries), reads
-only the stored days the batch touches, finds the days it would change,
-merges and overwrites exactly those day folders.
+only the stored folders the batch touches, finds those it would change,
+merges and overwrites exactly these.
 One writer at a time.
 
 Metric tables live under ``<root>/<name>`` partitioned by ``window_label``;
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from upperair import schemas
 from upperair.operators.levels import key_match, merge_levels
 from upperair.session import scratch_dir, use_job_conf
-from upperair.sources.tables import day_of, read_store, read_table
+from upperair.sources.tables import day_of, part_of, read_store, read_table, station_parts
 
 
 def _stage(df: DataFrame, path: str) -> DataFrame:
@@ -31,32 +32,39 @@ def _stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _sorted_for_write(df: DataFrame) -> DataFrame:
-    # ``rebalance`` lets adaptive execution split an oversized day (one busy
+def _write_parts(rows: DataFrame, root: str, parts: int, mode: str, **options: str) -> None:
+    """Write soundings to their folders, sorted within files by the key."""
+    rows = rows.select(*schemas.SOUNDING_COLUMNS, day_of("time").alias("day"), part_of(parts).alias("part"))
+    # ``rebalance`` lets adaptive execution split an oversized folder (one busy
     # station can hold a large share) across several writer tasks.
-    return df.sortWithinPartitions("day", "station", "time", F.col("pressure").asc_nulls_last())
+    rows = rows.hint("rebalance", "day", "part").sortWithinPartitions(
+        "day", "part", "station", "time", F.col("pressure").asc_nulls_last()
+    )
+    rows.write.mode(mode).options(**options).partitionBy("day", "part").parquet(root)
+
 
+def write_soundings(df: DataFrame, root: str, mode: str = "overwrite", parts: int = 1) -> None:
+    """Write soundings by UTC day, each day's stations split into ``parts``.
 
-def write_soundings(df: DataFrame, root: str, mode: str = "overwrite") -> None:
-    """Write soundings partitioned by UTC day, sorted within files by the key."""
-    rows = df.select(*schemas.SOUNDING_COLUMNS, day_of("time").alias("day"))
-    _sorted_for_write(rows.hint("rebalance", "day")).write.mode(mode).partitionBy(
-        "day"
-    ).parquet(root)
+    An upsert rewrites a part of a day whole. One part suits days of up to some
+    gigabytes; with days of hundreds, 64 parts keep a correction's cost as small.
+    """
+    _write_parts(df, root, parts, mode)
 
 
 def replace_soundings(spark: SparkSession, df: DataFrame, root: str) -> None:
     """Replace the whole stored table with ``df``, staged first so the old files
     can be read while the new ones are produced."""
     use_job_conf(spark)
+    parts = station_parts(spark, root)
     with scratch_dir(spark, "soundings-replace") as path:
-        write_soundings(_stage(df.select(*schemas.SOUNDING_COLUMNS), path), root, mode="overwrite")
+        write_soundings(_stage(df.select(*schemas.SOUNDING_COLUMNS), path), root, parts=parts)
 
 
-def _changed_days(staged: DataFrame, stored: DataFrame) -> list[str]:
-    """Days where merging the batch would change the stored rows.
+def _changed_folders(staged: DataFrame, stored: DataFrame) -> list[str]:
+    """Folders where merging the batch would change the stored rows.
 
-    A day is unchanged when every batch row is already stored exactly (all
+    A folder is unchanged when every batch row is already stored exactly (all
     eight columns, missing values equal) as the only row of its key. So it is
     enough to find batch rows with no identical stored row, and batch keys
     stored more than once.
@@ -66,47 +74,43 @@ def _changed_days(staged: DataFrame, stored: DataFrame) -> list[str]:
     for c in cols:
         cond = staged[c].eqNullSafe(stored[c])
         same_row = cond if same_row is None else same_row & cond
-    new_rows = staged.join(stored, same_row, "left_anti").select("day")
+    new_rows = staged.join(stored, same_row, "left_anti").select("folder")
     repeated = stored.groupBy(*schemas.KEY).agg(F.count("*").alias("_n")).filter("_n > 1")
-    keys = staged.select(*schemas.KEY, "day")
-    repeated_keys = keys.join(repeated, key_match(keys, repeated), "left_semi").select("day")
-    return sorted(r["day"] for r in new_rows.union(repeated_keys).distinct().collect())
+    keys = staged.select(*schemas.KEY, "folder")
+    repeated_keys = keys.join(repeated, key_match(keys, repeated), "left_semi").select("folder")
+    return sorted(r["folder"] for r in new_rows.union(repeated_keys).distinct().collect())
 
 
-def upsert_soundings(spark: SparkSession, batch: DataFrame, root: str) -> dict:
+def upsert_soundings(spark: SparkSession, batch: DataFrame, root: str, parts: int = 1) -> dict:
     """Merge a batch holding one row per key into the stored table at ``root``.
 
     Matched keys (missing pressures equal) take the batch's measures, NULLs
-    included; new keys are added; nothing is deleted. Only days whose rows
-    would change are rewritten, so an empty batch or a re-run writes nothing.
-    Returns ``{"batch_rows": n, "days": [days rewritten]}``.
+    included; new keys are added; nothing is deleted. Only folders (a part of a
+    day) whose rows would change are rewritten, so an empty batch or a re-run writes
+    nothing. A table without rows is split into ``parts``, others stay as they are.
+    Returns ``{"batch_rows": n, "days": [days rewritten], "folders": [folders rewritten]}``.
     """
     use_job_conf(spark)
+    parts = station_parts(spark, root, parts)
+    folder = F.concat_ws("/", day_of("time"), part_of(parts)).alias("folder")
     with scratch_dir(spark, "upsert-batch") as path:
-        staged = _stage(batch.select(*schemas.SOUNDING_COLUMNS, day_of("time").alias("day")), path)
-        return _merge_staged(spark, staged, root)
+        staged = _stage(batch.select(*schemas.SOUNDING_COLUMNS, folder), path)
+        return _merge_staged(spark, staged, root, parts)
 
 
-def _merge_staged(spark: SparkSession, staged: DataFrame, root: str) -> dict:
-    touched = sorted(r["day"] for r in staged.select("day").distinct().collect())
+def _merge_staged(spark: SparkSession, staged: DataFrame, root: str, parts: int) -> dict:
+    touched = sorted(r["folder"] for r in staged.select("folder").distinct().collect())
     if not touched:
-        return {"batch_rows": 0, "days": []}
-    days = _changed_days(staged, read_store(spark, root, days=touched))
-    if not days:
-        return {"batch_rows": staged.count(), "days": []}
-    target = read_store(spark, root, days=days)
-    merged = merge_levels(target, staged.filter(F.col("day").isin(*days)).drop("day"))
-    merged = merged.select(*schemas.SOUNDING_COLUMNS, day_of("time").alias("day"))
-    # New files replace a day's folder only after all tasks have ended, so the
-    # days can be read while they are rewritten.
-    (
-        _sorted_for_write(merged.hint("rebalance", "day"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(root)
-    )
-    return {"batch_rows": staged.count(), "days": days}
+        return {"batch_rows": 0, "days": [], "folders": []}
+    folders = _changed_folders(staged, read_store(spark, root, folders=touched))
+    if folders:
+        target = read_store(spark, root, folders=folders)
+        merged = merge_levels(target, staged.filter(F.col("folder").isin(*folders)).drop("folder"))
+        # New files replace a folder only after all tasks have ended, so the
+        # folders can be read while they are rewritten.
+        _write_parts(merged, root, parts, "overwrite", partitionOverwriteMode="dynamic")
+    days = sorted({f.partition("/")[0] for f in folders})
+    return {"batch_rows": staged.count(), "days": days, "folders": folders}
 
 
 def replace_window(df: DataFrame, root: str, name: str, labels: list[str]) -> dict[str, int]:

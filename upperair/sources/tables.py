@@ -1,7 +1,8 @@
 """Typed scans of landed and stored Parquet tables (writes are in ``store``).
 
-``soundings`` is stored partitioned by UTC ``day`` so that an upsert rewrites
-only the days its batch changes and a time-range read prunes whole folders.
+``soundings`` is stored partitioned by UTC ``day`` and, within it, by ``part``, a
+share of the stations. So an upsert rewrites only the parts of days that its batch
+changes, and a time-range read prunes whole folders.
 Metric tables are partitioned by ``window_label`` so that a refresh replaces
 exactly the labels it computed.
 """
@@ -43,11 +44,11 @@ def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_table(spark: SparkSession, path: str, schema=schemas.SOUNDINGS) -> DataFrame:
     """Typed scan of a stored table; a table not yet written reads as empty.
 
-    Partition columns (``day``, ``window_label``) are read as strings and only
+    Partition columns (``day``, ``part``, ``window_label``) are read as strings and only
     the declared columns are returned, in declared order.
     """
     names = [f.name for f in schema.fields]
-    extra = {"day"} if schema == schemas.SOUNDINGS else set()
+    extra = {"day", "part"} if schema == schemas.SOUNDINGS else set()
     try:
         df = (
             spark.read.schema(_with_partitions(schema, extra))
@@ -62,14 +63,15 @@ def read_table(spark: SparkSession, path: str, schema=schemas.SOUNDINGS) -> Data
 
 
 def read_store(spark: SparkSession, root: str, days: list[str] | None = None,
-               start=None, end=None) -> DataFrame:
+               start=None, end=None, folders: list[str] | None = None) -> DataFrame:
     """The stored soundings at ``root``, pruned to whole day folders.
 
     ``days`` (``yyyy-MM-dd``) and a ``start``/``end`` range both become filters on
     the ``day`` partition column, so untouched days are never listed or read;
     the range is also applied to ``time``, which Parquet statistics prune further.
+    ``folders`` (``day/part``) picks single parts of days.
     """
-    schema = _with_partitions(schemas.SOUNDINGS, {"day"})
+    schema = _with_partitions(schemas.SOUNDINGS, {"day", "part"})
     try:
         df = spark.read.schema(schema).parquet(root)
     except AnalysisException as err:
@@ -78,12 +80,29 @@ def read_store(spark: SparkSession, root: str, days: list[str] | None = None,
         return spark.createDataFrame([], schemas.SOUNDINGS)
     if days is not None:
         df = df.filter(F.col("day").isin(*days))
+    if folders is not None:
+        df = df.filter(F.concat_ws("/", "day", "part").isin(*folders))
     if start is not None and end is not None:
         df = df.filter(F.col("day").between(start.strftime("%Y-%m-%d"), end.strftime("%Y-%m-%d")))
         df = df.filter(F.col("time").between(F.lit(start), F.lit(end)))
     return df.select(*schemas.SOUNDING_COLUMNS)
 
 
+def station_parts(spark: SparkSession, root: str, new: int = 1) -> int:
+    """Into how many parts the store at ``root`` splits its stations; ``new`` if it has no rows yet."""
+    try:
+        row = spark.read.schema("station string, day string, part string").parquet(root).select("part").first()
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            raise
+        return new
+    if row is None:
+        return new
+    if row["part"] is None:
+        raise ValueError(f"{root} isn't split by day and part")
+    return int(row["part"].partition("of")[2])
+
+
 def _with_partitions(schema, partition_cols):
     from pyspark.sql import types as T
 
@@ -97,3 +116,8 @@ def _with_partitions(schema, partition_cols):
 def day_of(time_col: str = "time"):
     """UTC ``yyyy-MM-dd`` of an instant: the partition of the stored soundings."""
     return utc_date(time_col).cast("string")
+
+
+def part_of(parts: int):
+    """A station's part among ``parts``, such as ``3of8``: the second partition of the stored soundings."""
+    return F.concat(F.pmod(F.xxhash64("station"), F.lit(parts)).cast("string"), F.lit(f"of{parts}"))
