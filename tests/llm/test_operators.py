@@ -142,6 +142,13 @@ def test_quality_rules_count_by_hand(spark):
     assert all(found[len(ODD) + 26 + i]["kept"] for i in range(25))  # exact copies are one text
 
 
+def test_a_line_is_common_on_a_large_host_as_on_a_small_one(spark):
+    boiler = [f"{prose(900, 60)}\n{i}" for i in range(25)]
+    others = [f"text {i}" for i in range(3000)]
+    found = judge_quality(table(spark, boiler + others)).filter("doc_id < 25").collect()
+    assert len(found) == 25 and all(r["common_share"] > 0.9 and not r["kept"] for r in found)
+
+
 def test_classifier_tells_held_out_junk_from_prose(spark):
     junk = lambda i: " ".join(w + "###" for w in prose(i, 60).split()) if i % 2 else (WORDS[i % 50] + " ") * 70
     texts = [prose(i, 60) + "." if i % 3 else junk(i) for i in range(300)] + ODD

@@ -16,9 +16,8 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\v\f\r"
-# A line is common on a host from this many different texts on, and from this share of the host's texts.
+# A line is common on a host from this many different texts on, however many the host has.
 COMMON_TEXTS = 20
-COMMON_SHARE = 0.01
 MAX_COMMON_SHARE = 0.5
 
 
@@ -69,11 +68,7 @@ def _common_share(docs: DataFrame) -> DataFrame:
         docs.select("host", "text_hash", line.alias("l")).groupBy("host", "text_hash", "l.line").agg(F.sum("l.size").alias("size")),
         "host-lines",
     )
-    texts = docs.select("host", "text_hash").distinct().groupBy("host").agg(F.count("*").alias("texts"))
-    common = (
-        lines.groupBy("host", "line").agg(F.count("*").alias("n")).filter(F.col("n") >= COMMON_TEXTS)
-        .join(texts, "host").filter(F.col("n") >= COMMON_SHARE * F.col("texts")).select("host", "line")
-    )
+    common = lines.groupBy("host", "line").agg(F.count("*").alias("n")).filter(F.col("n") >= COMMON_TEXTS).select("host", "line")
     gone = lines.join(common, ["host", "line"]).groupBy("host", "text_hash").agg(F.sum("size").alias("gone"))
     total = lines.groupBy("host", "text_hash").agg(F.sum("size").alias("total"))
     return gone.join(total, ["host", "text_hash"]).select("host", "text_hash", (F.col("gone") / F.col("total")).alias("common_share"))
@@ -85,8 +80,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     Takes ``doc_id``, ``text`` and ``source`` (the host). ``base_failed``: fewer than 50
     words, or over half of them in repeated three-word windows. Of the others those are
     dropped of which over half the characters lie in lines common on their host: held by
-    at least 20 of its different texts and 1 % of them. Exact copies count as one text, so
-    copying a document doesn't condemn it. ``common_share`` is that part. A null text has
+    at least 20 of its different texts, on large hosts as on small ones. Exact copies count
+    as one text, so copying a document doesn't condemn it. ``common_share`` is that part. A null text has
     no words. Rows without a source share one host. Repeated rows are each judged.
     """
     docs = docs.select(
