@@ -193,6 +193,14 @@ def test_language_model_gives_texts_proper_probabilities(spark):
     assert sum(10 ** first[t] for t in ("", "a", "b", "a b", "unseen")) <= 1 + 1e-6
 
 
+def test_language_model_scores_each_of_many_short_texts(spark):
+    from pyspark.sql import functions as F
+
+    docs = spark.range(0, 70_000, 1, 1).select(F.col("id").alias("doc_id"), F.lit("word").alias("text"))
+    found = score_texts(docs, F.lit(True)).agg(F.count("*"), F.min("n_known"), F.max("n_known"), F.min("score"), F.max("score")).first()
+    assert found[:3] == (70_000, 2, 2) and found[3] == pytest.approx(found[4]) and found[4] < 0
+
+
 def test_language_evidence(spark):
     texts = {"de": b"der die und das ist nicht", "en": b"the and that this with from"}
     logs = np.stack([gram_counts(t * 50) + 1.0 for t in texts.values()])

@@ -300,7 +300,7 @@ def _sent(parts: int) -> Callable:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for turn, (words, contexts, doc, ids, learnt, sizes) in enumerate(_tokens(batches)):
             order = np.argsort(words, kind="stable")
-            words, contexts, doc = words[order], contexts[order], doc[order].astype("<u2")
+            words, contexts, doc = words[order], contexts[order], doc[order].astype("<u4")
             group = TaskContext.get().partitionId() << 24 | turn
             cuts = _cuts(words, parts)
             for k, part in enumerate(np.flatnonzero(np.diff(cuts))):
@@ -339,7 +339,7 @@ def _scored(totals: Totals, shares: Shares) -> Callable:
                     pairs = np.repeat(np.arange(len(words)), runs) * CONTEXTS + read("contexts", "<u2")
                     held, model = part, (words, pairs, read("own", "<f4"), read("rest", "<f8"), read("seen", "<i8"))
                     continue
-                w, r, c, d = (np.frombuffer(batch.column(x)[i].as_py(), k) for x, k in (("w", "<u8"), ("r", "<u4"), ("c", "<u2"), ("d", "<u2")))
+                w, r, c, d = (np.frombuffer(batch.column(x)[i].as_py(), k) for x, k in (("w", "<u8"), ("r", "<u4"), ("c", "<u2"), ("d", "<u4")))
                 n = batch.column("n")[i].as_py()
                 rest, seen, own = np.zeros(len(w)), np.zeros(len(w), np.int64), np.zeros(len(c))
                 if held == part:
