@@ -222,6 +222,9 @@ def test_main_text(spark):
     assert main_text(PAGE) == "Title & more Short. Text of the page goes on."
     long = "The story of the town and of the river is told in a book that was found on the hill. " * 3
     assert main_text(f"<div><a href=x>More</a></div><div>{long}</div><div>Ok then.</div>") == long.strip() + " Ok then."
+    for left_out in ("</head>", "<head>"):
+        assert main_text(PAGE.replace(left_out, "")) == main_text(PAGE)
+    assert main_text(f"<head><title>T</title><meta charset=utf-8><p>{long}") == long.strip()  # neither </head> nor <body>
     pages = spark.createDataFrame([(1, PAGE, 3), (2, None, 3), (3, "", 3), (4, "<p", 3)], "page_id long, html string, n_chars int")
     found = {r["page_id"]: (r["text"], r["n_chars"]) for r in extract_text(pages).collect()}
     assert found[2] == found[3] == ("", 0) and found[1][1] == len(found[1][0])

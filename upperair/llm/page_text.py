@@ -43,7 +43,7 @@ _ASIDE = re.compile(
     r"newsletter|subscribe|popup|modal|menu|nav\w*|breadcrumbs?|footer|header|share|social|related|widget|login|signup)(?:$|[\s_-])"
 )
 _TOKEN = re.compile(
-    r"(?is)<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|select|head|title)\b[^>]*>.*?(?:</\1\s*>|$)"
+    r"(?is)<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|$)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>"
 )
 _NAMES = re.compile(r"(?i)\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))")
@@ -94,7 +94,7 @@ def blocks(page: str) -> list[Block]:
             named = " ".join(a or b or c for a, b, c in _NAMES.findall(tag[4]))
             in_main = any(s[2] for s in stack)
             aside = name in _BOILERPLATE and not (name == "header" and in_main) or bool(_ASIDE.search(named))
-            stack.append((name, aside and name not in ("body", "html"), name in _MAIN))
+            stack.append((name, aside and name not in ("body", "head", "html"), name in _MAIN))
     parts.append(page[at:])
     close()
     return out
