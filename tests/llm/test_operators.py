@@ -230,6 +230,21 @@ def test_main_text(spark):
     assert found[2] == found[3] == ("", 0) and found[1][1] == len(found[1][0])
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content-sidebar-wrap'><p>{}</div>",
+    "<main class='has-sidebar'><p>{}</main>",
+    "<main class=sidebar><p>{}</main>",
+    "<article class='post comments-open'><p>{}</article>",
+    "<div class='page sidebar'><article><p>{}</article></div>",
+    "<div class=header><div id=share><p>{}</p><main></main></div></div>",
+    "<article><p>{}</article><div id=comments><article><p>The comment of a reader is not a part of the text.</article></div>",
+    "<div class=cookie-banner><p>We use the cookies of this site and of others to show it to you.</div><p>{}",
+])
+def test_wrappers_named_like_boilerplate_keep_the_article(page):
+    text = "The story of the town and of the river is told in a book that was found on the hill."
+    assert main_text(page.format(text)) == text
+
+
 @pytest.mark.parametrize("url, host, path, rule, verdict", [
     ("https://News.Example.net/en/1?x=2", "news.example.net", "/en/1", "example.net/en/", "allow"),
     ("http://a.net", "a.net", "", None, "allow"),

@@ -38,10 +38,12 @@ _INLINE = frozenset(
     "sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_ASIDE = re.compile(
-    r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|comments?|respond|replies|cookies?|consent|notice|"
-    r"newsletter|subscribe|popup|modal|menu|nav\w*|breadcrumbs?|footer|header|share|social|related|widget|login|signup)(?:$|[\s_-])"
+_ASIDE_WORD = (
+    r"(?:ads?|advert[a-z]*|banner|sponsor[a-z]*|promo[a-z]*|sidebar|comments?|respond|replies|cookies?|consent|notice|"
+    r"newsletter|subscribe|popup|modal|menu|nav[a-z]*|breadcrumbs?|footer|header|share|social|related|widget|login|signup)"
 )
+# Whole names made of such words and numbers: "cookie-banner" and "sidebar-2", but not "has-sidebar".
+_ASIDE = re.compile(rf"(?i)(?:^|\s){_ASIDE_WORD}(?:[_-]+(?:{_ASIDE_WORD}|\d+))*(?:$|\s)")
 _TOKEN = re.compile(
     r"(?is)<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|$)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>"
@@ -49,6 +51,18 @@ _TOKEN = re.compile(
 _NAMES = re.compile(r"(?i)\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))")
 
 
+@dataclass
+class _Container:
+    """A block-level tag: whether its tag or its names mark it as boilerplate, and what it stands in and holds."""
+
+    tag: str
+    outer: _Container | None
+    aside: bool
+    named_aside: bool
+    main: bool
+    holds_article: bool = False
+
+
 @dataclass
 class Block:
     """Text between two block-level tags, and where it stands."""
@@ -60,16 +74,22 @@ class Block:
 
 
 def blocks(page: str) -> list[Block]:
-    """The page's visible blocks in order, with white space normalised."""
+    """The page's visible blocks in order, with white space normalised.
+
+    Names such as "sidebar" don't mark main, article or what holds main. What holds an
+    article is marked only if another article stands elsewhere, as comments and teasers
+    are often articles too.
+    """
     out, parts, linked = [], [], 0
-    stack: list[tuple[str, bool, bool]] = []
-    links, at = 0, 0
+    opened: list[_Container] = []
+    stack = [_Container("", None, False, False, False)]
+    links, at, elsewhere = 0, 0, False
 
     def close() -> None:
         nonlocal parts, linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            out.append(Block(text, linked, any(s[1] for s in stack), any(s[2] for s in stack)))
+            out.append((text, linked, stack[-1]))
         parts, linked = [], 0
 
     for tag in _TOKEN.finditer(page):
@@ -87,17 +107,25 @@ def blocks(page: str) -> list[Block]:
         close()
         links = 0
         if tag[2]:
-            found = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
+            found = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == name), None)
             if found is not None:
                 del stack[found:]
         elif name not in _VOID and name not in ("p", "li") and not tag[4].endswith("/"):
             named = " ".join(a or b or c for a, b, c in _NAMES.findall(tag[4]))
-            in_main = any(s[2] for s in stack)
-            aside = name in _BOILERPLATE and not (name == "header" and in_main) or bool(_ASIDE.search(named))
-            stack.append((name, aside and name not in ("body", "head", "html"), name in _MAIN))
+            if name in _MAIN:
+                for s in stack:
+                    s.holds_article = True
+                    s.named_aside = s.named_aside and name != "main"
+                elsewhere = elsewhere or not any(s.aside or s.named_aside for s in stack)
+            aside = name in _BOILERPLATE and not (name == "header" and stack[-1].main)
+            named_aside = name not in ("body", "head", "html", *_MAIN) and bool(_ASIDE.search(named))
+            opened.append(_Container(name, stack[-1], aside, named_aside, name in _MAIN or stack[-1].main))
+            stack.append(opened[-1])
     parts.append(page[at:])
     close()
-    return out
+    for s in opened:
+        s.aside = s.aside or s.outer.aside or s.named_aside and (elsewhere or not s.holds_article)
+    return [Block(text, linked, s.aside, s.main) for text, linked, s in out]
 
 
 def first_pass(block: Block) -> bool | None:
