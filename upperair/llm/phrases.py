@@ -1,21 +1,23 @@
 r"""Phrases of two to five words that stand together more often than their words suggest.
 
 Word runs are counted by Rabin-Karp fingerprints: prefix sums of a polynomial over a chunk's
-word hashes give the fingerprint of every run with one subtraction and one product. As
-most runs are rare, three passes over the texts keep the shuffles small:
+word hashes give the fingerprint of every run with one subtraction and one product. Only
+fingerprints are shuffled, each with a count and a pointer to one of its occurrences. As
+most runs are rare, this takes two rounds: single words and pairs first, then longer runs
+where every pair inside is frequent, as otherwise they can't be frequent.
 
-1. fingerprints of single words and pairs are counted;
-2. longer runs are counted where every pair inside is frequent, as otherwise they can't be;
-3. each task notes where a frequent fingerprint first occurs, cuts the phrase out there and
-   hands on its text with its count. Counts are then summed by text, which settles
-   fingerprints that collide.
+The pointer names a place, a small share of all texts. A last pass cuts the text of a
+frequent run out of its place alone, so rare phrases are never written out. Runs
+whose fingerprints collide are told apart by a second, independent fingerprint.
 
-What is frequent is passed on as a bitmap of fixed size. With very many frequent runs it
-lets through more rare ones, which costs shuffling but never changes a count.
+What is frequent is passed to the tasks as a bitmap of fixed size. With very many frequent
+runs it lets through more rare ones, which costs shuffling but never changes a count.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -30,63 +32,70 @@ LONGEST = 5
 MIN_COUNT = 100
 TOP = 2000
 SHARES = 64
+PLACES = 1 << 16
 BITMAP_BITS = 1 << 26
-HELD_RUNS = 1 << 23
+HELD_RUNS = 1 << 22
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _BLANK, _END = np.zeros((2, 256), bool)
 _BLANK[[9, 32]] = True
 _END[[10, 11, 12, 13, *b".,;:!?"]] = True
-_CODE = np.random.default_rng(12).integers(1, 1 << 63, 256, dtype=np.uint64)
-_CODE[65:91] = _CODE[97:123]
 
 
-class Powers:
-    """Powers of the polynomial's base and of its inverse, as many as were ever needed."""
+class Polynomial:
+    """Hashes of any stretch of a sequence, modulo 2 ** 64, from prefix sums."""
 
-    def __init__(self):
+    def __init__(self, seed: int):
+        draw = np.random.default_rng(seed)
+        base = int(draw.integers(1, 1 << 63)) * 2 + 1
+        self.bases = np.uint64(base), np.uint64(pow(base, -1, 1 << 64))
+        self.codes = draw.integers(1, 1 << 63, 256, dtype=np.uint64)
+        self.codes[65:91] = self.codes[97:123]
         self.up = self.down = np.ones(1, np.uint64)
 
-    def __call__(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < n:
-            self.up, self.down = (np.full(n, b, np.uint64) for b in (_BASE, _BASE_INVERSE))
-            self.up[0] = self.down[0] = 1
-            np.multiply.accumulate(self.up, out=self.up)
-            np.multiply.accumulate(self.down, out=self.down)
-        return self.up[:n], self.down[:n]
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        if len(self.up) <= len(values):
+            self.up, self.down = (np.full(len(values) + 1, b, np.uint64) for b in self.bases)
+            for powers in (self.up, self.down):
+                powers[0] = 1
+                np.multiply.accumulate(powers, out=powers)
+        out = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * self.up[: len(values)], out=out[1:])
+        return out
+
+    def between(self, sums: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        return (sums[last] - sums[first]) * self.down[first]
 
 
 class Runs:
-    """All word runs of a chunk of texts, by fingerprint and by place."""
+    """All word runs of a chunk of texts, by fingerprint and by position."""
 
-    def __init__(self, texts: list[bytes], langs: np.ndarray, powers: Powers):
+    def __init__(self, texts: list[bytes], seeds: np.ndarray, polynomials: tuple[Polynomial, Polynomial]):
         self.data = b"\n".join([b"", *texts, b""])
         raw = np.frombuffer(self.data, np.uint8)
         end = _END[raw]
         gap = end | _BLANK[raw]
         edges = np.flatnonzero(gap[1:] != gap[:-1]) + 1
         self.starts, self.ends = edges[::2], edges[1::2]
-        n = len(self.starts)
-        up, down = powers(len(raw) + 1)
-        sums = np.zeros(len(raw) + 1, np.uint64)
-        np.cumsum(_CODE[raw] * up[: len(raw)], out=sums[1:])
-        words = mix((sums[self.ends] - sums[self.starts]) * down[self.starts])
-        self.sums, self.down = np.zeros(n + 1, np.uint64), down
-        np.cumsum(words * up[:n], out=self.sums[1:])
-        # A piece is what lies between two ends; words of one run share their piece.
-        self.piece = np.cumsum(end)[self.starts]
         borders = np.cumsum([1, *(len(t) + 1 for t in texts)])
+        self.polynomials, self.sums = polynomials, []
+        for p in polynomials:
+            letters = p.sums(p.codes[raw])
+            self.sums.append(p.sums(mix(p.between(letters, self.starts, self.ends))))
+            places = mix(p.between(letters, borders[:-1], borders[1:] - 1)) % np.uint64(PLACES)
+        # A piece is what lies between two ends; the words of a run share theirs.
+        self.piece = np.cumsum(end)[self.starts]
         self.text = np.searchsorted(borders, self.starts, "right") - 1
-        self.seed = langs[self.text]
+        self.seed, self.place = seeds[self.text], places[self.text].astype(np.int64)
 
-    def prints(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """First words of all runs of ``size`` words, and the runs' fingerprints."""
+    def first_words(self, size: int) -> np.ndarray:
+        """Where runs of ``size`` words begin."""
         last = len(self.starts) - size + 1
-        if last < 1:
-            return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-        at = np.flatnonzero(self.piece[:last] == self.piece[size - 1 :])
-        return at, mix((self.sums[at + size] - self.sums[at]) * self.down[at] + self.seed[at] + np.uint64(size))
+        return np.flatnonzero(self.piece[: max(last, 0)] == self.piece[size - 1 :])
+
+    def prints(self, at: np.ndarray, size: int, which: int = 0) -> np.ndarray:
+        """Fingerprints of the runs of ``size`` words that begin at ``at``; ``which`` is 0 or 1."""
+        found = self.polynomials[which].between(self.sums[which], at, at + size)
+        return mix(found + self.seed[at] + np.uint64(size)).view(np.int64)
 
     def phrase(self, at: int, size: int) -> str:
         """The run's text in lower case (A-Z), with single spaces."""
@@ -94,118 +103,120 @@ class Runs:
         return b" ".join(filter(None, found.split(b" "))).decode()
 
 
-def _seed(lang: str) -> np.uint64:
-    return mix(np.frombuffer(lang.encode()[:8].ljust(8, b"\0"), np.uint64) + np.uint64(sum(lang.encode())))[0]
+def _seed(lang: str) -> int:
+    return int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "little")
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Runs, list[str]]]:
-    powers = Powers()
+    polynomials = Polynomial(12), Polynomial(13)
     for batch in batches:
         texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
         langs = batch.column("lang").to_pylist()
         seeds = {lang: _seed(lang) for lang in set(langs)}
         for first, last in chunks(texts):
             here = langs[first:last]
-            yield Runs(texts[first:last], np.array([seeds[x] for x in here], np.uint64), powers), here
+            yield Runs(texts[first:last], np.array([seeds[x] for x in here], np.uint64), polynomials), here
 
 
-def _in_bitmap(bits: np.ndarray, prints: np.ndarray) -> np.ndarray:
-    place = prints % np.uint64(BITMAP_BITS)
-    return bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1
-
-
-def _count_prints(find: Callable[[Runs], list[np.ndarray]]):
+def _count_runs(find: Callable[[Runs], Iterator[tuple[np.ndarray, int]]]):
     """Count fingerprints in each task, so that the shuffle gets each once for every ``HELD_RUNS`` of them."""
 
-    def counted(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        prints, n = np.unique(np.concatenate(held), return_counts=True)
+    def counted(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        prints, checks, places = (np.concatenate(x) for x in zip(*held))
+        order = np.argsort(prints)
+        prints, checks = prints[order], checks[order]
+        first = np.flatnonzero(np.r_[True, (prints[1:] != prints[:-1]) | (checks[1:] != checks[:-1])])
+        n = np.diff(np.r_[first, len(prints)])
+        prints, checks, places = prints[first], checks[first], places[order[first]]
         for i in range(0, len(prints), 1 << 17):
             part = slice(i, i + (1 << 17))
-            yield pa.RecordBatch.from_arrays([pa.array(prints[part].view(np.int64)), pa.array(n[part])], ["print", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(x[part]) for x in (prints, checks, n, places)], ["print", "check", "n", "place"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for runs, _ in _chunks(batches):
-            for prints in find(runs):
-                held.append(prints)
-                size += len(prints)
+            for at, words in find(runs):
+                held.append((runs.prints(at, words), runs.prints(at, words, 1).astype(np.int32), runs.place[at].astype(np.int32)))
+                size += len(at)
             if size > HELD_RUNS:
                 yield from counted(held)
                 held, size = [], 0
-        if held:
+        if size:
             yield from counted(held)
 
     return count
 
 
-def _bitmap_of_frequent(docs: DataFrame, find: Callable[[Runs], list[np.ndarray]], min_count: int) -> np.ndarray:
-    """Bitmap of the fingerprints that occur at least ``min_count`` times; the driver gets ``BITMAP_BITS`` bits at most."""
-    prints = docs.mapInArrow(_count_prints(find), "print long, n long").groupBy("print").agg(F.sum("n").alias("n"))
-    place = F.pmod(F.col("print"), F.lit(BITMAP_BITS))
-    maps = (
-        prints.filter(F.col("n") >= min_count)
-        .groupBy(F.floor(place / 32768).cast("int").alias("block"))
-        .agg(F.bitmap_construct_agg(place % 32768).alias("bits"))
-    )
+def _frequent(docs: DataFrame, find: Callable[[Runs], Iterator[tuple[np.ndarray, int]]], min_count: int) -> DataFrame:
+    """Fingerprints that occur at least ``min_count`` times, with their count and the place of one occurrence."""
+    runs = docs.mapInArrow(_count_runs(find), "print long, check int, n long, place int")
+    counts = runs.groupBy("print", "check").agg(F.sum("n").alias("n"), F.min("place").alias("place"))
+    return staged(counts.filter(F.col("n") >= min_count), "frequent-runs")
+
+
+def _bitmap(keys: DataFrame) -> np.ndarray:
+    """Bitmap of the 64-bit ``key`` column; the driver gets ``BITMAP_BITS`` bits at most."""
+    place = F.pmod(F.col("key"), F.lit(BITMAP_BITS))
+    blocks = keys.groupBy(F.floor(place / 32768).cast("int").alias("block")).agg(F.bitmap_construct_agg(place % 32768).alias("bits"))
     bits = np.zeros(BITMAP_BITS // 8, np.uint8)
-    for r in maps.collect():
+    for r in blocks.collect():
         bits[4096 * r["block"] : 4096 * (r["block"] + 1)] = np.frombuffer(r["bits"], np.uint8)
     return bits
 
 
+def _in_bitmap(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    place = keys & (BITMAP_BITS - 1)
+    return bits[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1
+
+
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """``lang``, ``size``, ``phrase`` and exact count ``n`` of all runs of one to five words that occur often enough.
 
     A row of ``size`` 0 with an empty phrase counts all words of the language.
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    short = _bitmap_of_frequent(docs, lambda runs: [runs.prints(1)[1], runs.prints(2)[1]], min_count)
+    short = _frequent(docs, lambda runs: ((runs.first_words(size), size) for size in (1, 2)), min_count)
+    pairs = _bitmap(short.select(F.col("print").alias("key")))
 
-    def may_be_frequent(runs: Runs) -> list[np.ndarray]:
-        at, prints = runs.prints(2)
+    def may_be_frequent(runs: Runs) -> Iterator[tuple[np.ndarray, int]]:
         pair = np.zeros(len(runs.starts), bool)
-        pair[at] = _in_bitmap(short, prints)
-        found = []
+        at = runs.first_words(2)
+        pair[at] = _in_bitmap(pairs, runs.prints(at, 2))
         for size in range(3, LONGEST + 1):
-            at, prints = runs.prints(size)
+            at = runs.first_words(size)
             for i in range(size - 1):
-                keep = pair[at + i]
-                at, prints = at[keep], prints[keep]
-            found.append(prints)
-        return found
+                at = at[pair[at + i]]
+            yield at, size
 
-    bits = short | _bitmap_of_frequent(docs, may_be_frequent, min_count)
+    frequent = short.unionByName(_frequent(docs, may_be_frequent, min_count))
+    wanted = _bitmap(frequent.select((F.col("print").bitwiseXOR(F.col("place"))).alias("key")))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[tuple[str, int, str], int] = {}
-
-        def rows() -> pa.RecordBatch:
-            lang, size, phrase = zip(*counts)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(lang), pa.array(size, pa.int32()), pa.array(phrase), pa.array(counts.values(), pa.int64())],
-                ["lang", "size", "phrase", "n"],
-            )
-
+        """The texts of runs that are wanted from the place in which they stand, and the number of words of each language."""
+        words = Counter()
         for runs, langs in _chunks(batches):
-            words = np.bincount(runs.text, minlength=len(langs))
-            for lang, n in zip(langs, words.tolist()):
-                counts[lang, 0, ""] = counts.get((lang, 0, ""), 0) + n
+            for lang, n in zip(langs, np.bincount(runs.text, minlength=len(langs)).tolist()):
+                words[lang] += n
             for size in range(1, LONGEST + 1):
-                at, prints = runs.prints(size)
-                keep = _in_bitmap(bits, prints)
-                at = at[keep]
-                _, first, n = np.unique(prints[keep], return_index=True, return_counts=True)
-                for i, many in zip(at[first].tolist(), n.tolist()):
-                    key = langs[runs.text[i]], size, runs.phrase(i, size)
-                    counts[key] = counts.get(key, 0) + many
-            if len(counts) > 500_000:
-                yield rows()
-                counts.clear()
-        if counts:
-            yield rows()
-
-    found = docs.mapInArrow(cut_out, "lang string, size int, phrase string, n long")
-    return found.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")).filter((F.col("n") >= min_count) | (F.col("size") == 0))
+                at = runs.first_words(size)
+                prints = runs.prints(at, size)
+                keep = _in_bitmap(wanted, prints ^ runs.place[at])
+                prints, first = np.unique(prints[keep], return_index=True)
+                at = at[keep][first]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(prints), pa.array(runs.prints(at, size, 1).astype(np.int32)), pa.array([langs[i] for i in runs.text[at]], pa.string()),
+                     pa.array(np.full(len(at), size, np.int32)), pa.array([runs.phrase(i, size) for i in at], pa.string()), pa.nulls(len(at), pa.int64())],
+                    ["print", "check", "lang", "size", "phrase", "n"],
+                )
+        yield pa.RecordBatch.from_pylist(
+            [{"lang": lang, "size": 0, "phrase": "", "n": n} for lang, n in words.items()],
+            pa.schema({"print": pa.int64(), "check": pa.int32(), "lang": pa.string(), "size": pa.int32(), "phrase": pa.string(), "n": pa.int64()}),
+        )
+
+    texts = staged(docs.mapInArrow(cut_out, "print long, check int, lang string, size int, phrase string, n long"), "phrase-texts")
+    totals = texts.filter("size = 0").groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
+    phrases = texts.filter("size > 0").groupBy("print", "check").agg(F.min(F.struct("lang", "size", "phrase")).alias("run"))
+    return frequent.join(phrases, ["print", "check"]).select("run.*", "n").unionByName(totals)
 
 
 def _part(first: Column | int, size: Column) -> Column:
@@ -217,7 +228,8 @@ def _weakest_cuts(found: DataFrame) -> DataFrame:
     """Each phrase with its lowest-scoring cut in two: counts ``l`` and ``r`` of the parts, and ``score``."""
     parts = found.filter("size > 0").select("lang", F.col("phrase").alias("part"), F.col("n").alias("times"))
     side = lambda name, times: parts.select("lang", F.col("part").alias(name), F.col("times").alias(times))
-    totals = found.filter("size = 0").select("lang", F.col("n").alias("total"))
+    # Every share of a language's phrases has its own copy of the total, so that a large language isn't joined in one task.
+    totals = found.filter("size = 0").select("lang", F.col("n").alias("total"), F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share"))
     cuts = found.filter("size > 1").select(
         "lang", "phrase", F.col("n").alias("a"), "size", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k")
     ).select(
@@ -226,14 +238,15 @@ def _weakest_cuts(found: DataFrame) -> DataFrame:
     # 38 decimal digits hold these products exactly.
     wide = lambda c: c.cast("decimal(19,0)")
     cuts = (
-        cuts.join(side("before", "l"), ["lang", "before"]).join(side("after", "r"), ["lang", "after"]).join(totals, "lang")
+        cuts.join(side("before", "l"), ["lang", "before"]).join(side("after", "r"), ["lang", "after"])
+        .withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(SHARES))).join(totals, ["lang", "share"])
         .withColumn("above", wide(1000 * F.col("a")) * wide(F.col("total")))
         .withColumn("below", wide(F.col("l")) * wide(F.col("r")))
         .withColumn("score", F.expr("above div below"))
     )
-    return cuts.groupBy("lang", "phrase", "a", F.col("total").alias("n")).agg(
+    return cuts.groupBy("lang", "share", "phrase", "a", F.col("total").alias("n")).agg(
         F.min(F.struct("score", "k", "l", "r")).alias("cut")
-    ).select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    ).select("lang", "share", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
 
 def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) -> DataFrame:
@@ -261,8 +274,7 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) ->
     order = [F.col("score").desc(), F.col("a").desc(), F.col("phrase")]
     ranked = lambda df, *by: df.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order))).filter(F.col("rank") <= top)
     # First the best of every share of a language's phrases, so that no task ranks all of them.
-    shares = free.withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(SHARES)))
-    return ranked(ranked(shares, "lang", "share"), "lang").select(
+    return ranked(ranked(free, "lang", "share"), "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"
     )
 
