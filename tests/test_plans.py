@@ -3,8 +3,10 @@
 import io
 import re
 import contextlib
+import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from upperair.plans import jobs
 
@@ -81,3 +83,17 @@ def test_upsert_reads_only_touched_days(spark, tmp_path):
                         end=dt.datetime(2025, 3, 1, tzinfo=utc))
     assert "PartitionFilters: [isnotnull(day" in plan_text(ranged)
     assert ranged.count() == 2
+
+
+def test_changed_folders_are_pruned_when_the_query_runs(spark, tmp_path):
+    from upperair.sources.store import write_soundings
+    from upperair.sources.tables import folders_of, read_folders, read_store
+
+    rows = [(f"S{i}", dt.datetime(2025, 1, 1 + i, tzinfo=dt.timezone.utc)) for i in range(4)]
+    levels = spark.createDataFrame(rows, "station string, time timestamp")
+    levels = levels.select("*", *[F.lit(1.0).alias(c) for c in ("pressure", "gph", "t", "td", "wspd", "wdir")])
+    write_soundings(levels, str(tmp_path / "store"))
+    wanted = folders_of(read_folders(spark, str(tmp_path / "store")).filter("station = 'S2'"))
+    found = read_store(spark, str(tmp_path / "store"), folders=wanted)
+    assert "dynamicpruning" in plan_text(found) and "2025-01-03" not in plan_text(found)
+    assert [r["station"] for r in found.collect()] == ["S2"]

@@ -39,7 +39,7 @@ def test_files_are_loaded_reported_and_quarantined(spark, tmp_path):
     listed = spark.createDataFrame([(i, s) for i, s in enumerate(set(stations))], "line_no bigint, line string")
     before = set(os.listdir(shared_dir(spark)))
     for attempt in ("first", "again"):
-        result = load_station_files(spark, landing, files, listed, root, f"{quarantine}-{attempt}")
+        result = load_station_files(spark, landing, files, listed, root, f"{quarantine}-{attempt}", f"{quarantine}-report-{attempt}")
         stored = read_store(spark, root).select("pressure", "t").collect()
         assert sorted(map(tuple, stored)) == [(500.0, -10.0), (850.0, 12.0)]
     assert result["days"] == []

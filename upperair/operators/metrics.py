@@ -9,6 +9,8 @@ the per-window denominator (one row per label) is the only broadcast side.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -223,16 +225,31 @@ def band_stats_nested(soundings: DataFrame, bounds, agg=_exact) -> DataFrame:
     only each window's own start day, which it holds in part, is aggregated
     separately. Each row then feeds one group instead of up to one per window.
     """
+    return _nested(soundings, bounds, lambda rows, *keys: _quantile_columns(
+        _stat_levels(rows, *keys), [*keys, "date", "band"], agg))
+
+
+def band_stats_counted(readings: DataFrame, bounds) -> DataFrame:
+    """:func:`band_stats_nested` from counted readings; see :func:`upperair.operators.summaries.reading_counts`."""
+    def stats(rows: DataFrame, *keys: str) -> DataFrame:
+        of = lambda m: F.percentile(F.when(F.col("measure") == m, F.col("value")), [0.5, 0.95], F.col("n"))
+        found = rows.groupBy(*keys, utc_date("time").alias("date"), "band").agg(*[of(m).alias(m) for m in ("t", "td", "wspd")])
+        names = {"t": "t", "td": "td", "wspd": "wind"}
+        return found.select(*keys, "date", "band", *[
+            F.col(m)[i].alias(f"{name}_{q}") for m, name in names.items() for i, q in enumerate(("med", "p95"))])
+
+    return _nested(readings, bounds, stats)
+
+
+def _nested(rows: DataFrame, bounds, stats) -> DataFrame:
+    """``stats(rows, *keys)`` per day and band for every window; all windows share one end."""
     if not bounds:
-        return band_stats_daily(soundings.select(F.lit(None).cast("string").alias("window_label"),
-                                                 *soundings.columns).limit(0))
+        return stats(rows.withColumn("window_label", F.lit(None).cast("string")).limit(0), "window_label")
     end = bounds[0].end
     if any(b.end != end for b in bounds):
-        raise ValueError("band_stats_nested needs windows sharing one end")
+        raise ValueError("daily band statistics need windows sharing one end")
     lo = min(b.start for b in bounds)
-    levels = soundings.filter(F.col("time").between(F.lit(lo), F.lit(end)))
-    keys = ["date", "band"]
-    whole_days = _quantile_columns(_stat_levels(levels), keys, agg)
+    whole_days = stats(rows.filter(F.col("time").between(F.lit(lo), F.lit(end))))
     starts = F.array(*[
         F.struct(F.lit(b.label).alias("label"),
                  F.lit(b.start.date()).alias("first_whole"))
@@ -242,17 +259,18 @@ def band_stats_nested(soundings: DataFrame, bounds, agg=_exact) -> DataFrame:
     later = whole_days.select(F.explode(starts).alias("_w"), *whole_days.columns).filter(
         F.col("date") > F.col("_w.first_whole")
     ).select(F.col("_w.label").alias("window_label"), *whole_days.columns)
-    start_days = [b.start.date() for b in bounds]
-    edge_rows = levels.filter(utc_date("time").isin(*start_days))
-    edge = expand_over(edge_rows, bounds).filter(
+    # Time ranges reach the scan, which then skips all but the windows' start days.
+    start_days = F.lit(False)
+    for b in bounds:
+        midnight = dt.datetime.combine(b.start.date() + dt.timedelta(days=1), dt.time(), b.start.tzinfo)
+        start_days |= (F.col("time") >= F.lit(b.start)) & (F.col("time") < F.lit(midnight)) & (F.col("time") <= F.lit(end))
+    edge = expand_over(rows.filter(start_days), bounds).filter(
         utc_date("time") == F.element_at(
             F.create_map(*[x for b in bounds for x in (F.lit(b.label), F.lit(b.start.date()))]),
             F.col("window_label"),
         )
     )
-    edge_stats = _quantile_columns(_stat_levels(edge, "window_label"),
-                                   ["window_label", "date", "band"], agg)
-    return later.unionByName(edge_stats)
+    return later.unionByName(stats(edge, "window_label"))
 
 
 def days_between(later, earlier):

@@ -23,10 +23,10 @@ from upperair.operators.levels import (
     with_landing,
 )
 from upperair.schemas import KEY, SOUNDING_COLUMNS
-from upperair.session import use_job_conf
+from upperair.session import scratch_dir, use_job_conf
 from upperair.sources.archive import archive_decode_errors, failed_files, read_landing, read_sounding_archive
 from upperair.sources.catalog import read_station_list
-from upperair.sources.store import upsert_soundings, write_soundings
+from upperair.sources.store import merge_staged, stage, upsert_soundings, write_soundings
 
 DEFAULT_DAYS = 400
 
@@ -94,14 +94,16 @@ def ingest_service_batches(spark: SparkSession, level_batches, deliveries, stati
 
 
 def archive_batch(archive_lines, deliveries, station_lines, end, days=DEFAULT_DAYS,
-                  all_hours=False) -> tuple[DataFrame, DataFrame]:
+                  all_hours=False, failed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Merge batch of the archive ingest and the failed files.
 
     A station with any failed file is dropped whole; the rest are listed,
     ranged, hour-filtered and kept-first by landing order, then line number.
+    ``failed`` may supply the failed files if they are known already.
     """
     end = as_utc_instant(end)
-    levels, failed = archive_levels(archive_lines, deliveries)
+    levels, found = archive_levels(archive_lines, deliveries)
+    failed = found if failed is None else failed
     levels = _drop_failed_stations(levels, failed)
     levels = restrict_to_stations(levels, read_station_list(station_lines))
     levels = filter_time_range(levels, end, days)
@@ -129,17 +131,29 @@ def archive_batch_by_file(archive_lines, deliveries, station_lines, end, days=DE
 
 
 def ingest_archive_files(spark: SparkSession, archive_lines, deliveries, station_lines,
-                         root: str, end, days=DEFAULT_DAYS, all_hours=False) -> dict:
+                         root: str, report: str, end, days=DEFAULT_DAYS, all_hours=False) -> dict:
     """Decode landed archive files and upsert them into the soundings at ``root``.
 
-    The result's ``report`` is a table of what became of each listed station; see
-    :func:`ingest_report`.
+    What became of each listed station (see :func:`ingest_report`) is written to the new
+    folder ``report`` and read back as the result's ``report``. It comes from the staged
+    batch, so nothing is decoded again for it.
     """
     end = as_utc_instant(end)
     use_job_conf(spark)
-    batch, _ = archive_batch(archive_lines, deliveries, station_lines, end, days, all_hours)
-    report = ingest_report(archive_lines, deliveries, station_lines, end, days, all_hours)
-    return upsert_soundings(spark, batch, root) | {"report": report}
+    with scratch_dir(spark, "archive-ingest") as path:
+        _, failed = archive_levels(archive_lines, deliveries)
+        failed = stage(failed, f"{path}/failed")
+        batch, _ = archive_batch(archive_lines, deliveries, station_lines, end, days, all_hours, failed)
+        return _merge_and_report(spark, batch, root, read_station_list(station_lines),
+                                 failed.select(F.col("file_station").alias("station")), path, report)
+
+
+def _merge_and_report(spark: SparkSession, batch: DataFrame, root: str, listed: DataFrame, failed: DataFrame,
+                      scratch: str, report: str) -> dict:
+    """Stage the batch below ``scratch``, store the station report and merge the batch."""
+    staged = stage(batch, f"{scratch}/batch")
+    stations = stage(_station_report(listed, failed, staged), report)
+    return merge_staged(spark, staged, root) | {"report": stations}
 
 
 def ingest_report(archive_lines, deliveries, station_lines, end, days=DEFAULT_DAYS,
@@ -167,15 +181,15 @@ def _station_report(listed: DataFrame, failed: DataFrame, batch: DataFrame) -> D
 
 
 def load_station_files(spark: SparkSession, landing: str, station_files, station_lines, root: str,
-                       quarantine: str) -> dict:
+                       quarantine: str, report: str) -> dict:
     """Load the station text files below ``landing`` into the soundings at ``root``.
 
     ``station_files`` names each file's path below ``landing``, its station and when it
     landed. Levels of listed stations at 00 and 12 UTC are merged, those of the file that
     landed last winning; a station with an undecodable file is left out whole. A file
     that isn't named yet counts for the station in its headers and gives way to the others.
-    Undecodable lines are written to the new folder ``quarantine``, and the result's
-    ``report`` tells what became of each listed station.
+    Undecodable lines are written to the new folder ``quarantine``, and what became of each
+    listed station to ``report``, as in :func:`ingest_archive_files`.
     """
     use_job_conf(spark)
     lines, listed = read_landing(spark, landing), read_station_list(station_lines)
@@ -183,12 +197,14 @@ def load_station_files(spark: SparkSession, landing: str, station_files, station
     levels = read_sounding_archive(lines).join(files, "path", "left").withColumn(
         "station", F.coalesce("file_station", "station")
     )
-    failed = failed_files(lines).join(files, "path").select(F.col("file_station").alias("station")).distinct()
-    levels = filter_synoptic(restrict_to_stations(levels, listed).join(failed, "station", "left_anti"))
-    order = [F.col("landed_at").desc_nulls_last(), F.col("path").desc(), F.col("seq").asc()]
-    batch = keep_first(levels, order).select(*SOUNDING_COLUMNS)
-    archive_decode_errors(lines).write.parquet(quarantine)
-    return upsert_soundings(spark, batch, root) | {"report": _station_report(listed, failed, batch)}
+    errors = stage(archive_decode_errors(lines), quarantine)
+    with scratch_dir(spark, "station-files") as path:
+        failed = stage(errors.select("path").join(files, "path")
+                       .select(F.col("file_station").alias("station")).distinct(), f"{path}/failed")
+        levels = filter_synoptic(restrict_to_stations(levels, listed).join(failed, "station", "left_anti"))
+        order = [F.col("landed_at").desc_nulls_last(), F.col("path").desc(), F.col("seq").asc()]
+        batch = keep_first(levels, order).select(*SOUNDING_COLUMNS)
+        return _merge_and_report(spark, batch, root, listed, failed, path, report)
 
 
 def service_report(level_batches, station_lines, end, days=DEFAULT_DAYS, all_hours=False) -> DataFrame:

@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from upperair import schemas
 from upperair.operators.levels import key_match, merge_levels
 from upperair.session import scratch_dir, use_job_conf
-from upperair.sources.tables import day_of, part_of, read_store, read_table, station_parts
+from upperair.sources.tables import day_of, folders_of, in_folders, part_of, read_store, read_table, station_parts
 
 
-def _stage(df: DataFrame, path: str) -> DataFrame:
+def stage(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to the new folder ``path`` and read it back."""
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -58,27 +58,26 @@ def replace_soundings(spark: SparkSession, df: DataFrame, root: str) -> None:
     use_job_conf(spark)
     parts = station_parts(spark, root)
     with scratch_dir(spark, "soundings-replace") as path:
-        write_soundings(_stage(df.select(*schemas.SOUNDING_COLUMNS), path), root, parts=parts)
+        write_soundings(stage(df.select(*schemas.SOUNDING_COLUMNS), path), root, parts=parts)
 
 
-def _changed_folders(staged: DataFrame, stored: DataFrame) -> list[str]:
-    """Folders where merging the batch would change the stored rows.
+def _changed_folders(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Folders (``day``, ``part``) where merging the batch would change the stored rows.
 
     A folder is unchanged when every batch row is already stored exactly (all
     eight columns, missing values equal) as the only row of its key. So it is
     enough to find batch rows with no identical stored row, and batch keys
     stored more than once.
     """
-    cols = schemas.SOUNDING_COLUMNS
     same_row = None
-    for c in cols:
-        cond = staged[c].eqNullSafe(stored[c])
+    for c in schemas.SOUNDING_COLUMNS:
+        cond = batch[c].eqNullSafe(stored[c])
         same_row = cond if same_row is None else same_row & cond
-    new_rows = staged.join(stored, same_row, "left_anti").select("folder")
+    new_rows = batch.join(stored, same_row, "left_anti").select("day", "part")
     repeated = stored.groupBy(*schemas.KEY).agg(F.count("*").alias("_n")).filter("_n > 1")
-    keys = staged.select(*schemas.KEY, "folder")
-    repeated_keys = keys.join(repeated, key_match(keys, repeated), "left_semi").select("folder")
-    return sorted(r["folder"] for r in new_rows.union(repeated_keys).distinct().collect())
+    keys = batch.select(*schemas.KEY, "day", "part")
+    repeated_keys = keys.join(repeated, key_match(keys, repeated), "left_semi").select("day", "part")
+    return folders_of(new_rows.union(repeated_keys))
 
 
 def upsert_soundings(spark: SparkSession, batch: DataFrame, root: str, parts: int = 1) -> dict:
@@ -91,26 +90,26 @@ def upsert_soundings(spark: SparkSession, batch: DataFrame, root: str, parts: in
     Returns ``{"batch_rows": n, "days": [days rewritten], "folders": [folders rewritten]}``.
     """
     use_job_conf(spark)
-    parts = station_parts(spark, root, parts)
-    folder = F.concat_ws("/", day_of("time"), part_of(parts)).alias("folder")
     with scratch_dir(spark, "upsert-batch") as path:
-        staged = _stage(batch.select(*schemas.SOUNDING_COLUMNS, folder), path)
-        return _merge_staged(spark, staged, root, parts)
+        return merge_staged(spark, stage(batch.select(*schemas.SOUNDING_COLUMNS), path), root, parts)
 
 
-def _merge_staged(spark: SparkSession, staged: DataFrame, root: str, parts: int) -> dict:
-    touched = sorted(r["folder"] for r in staged.select("folder").distinct().collect())
-    if not touched:
+def merge_staged(spark: SparkSession, staged: DataFrame, root: str, parts: int = 1) -> dict:
+    """:func:`upsert_soundings` for a batch that is already stored in files, which are read three times."""
+    parts = station_parts(spark, root, parts)
+    batch = staged.select(*schemas.SOUNDING_COLUMNS, day_of("time").alias("day"), part_of(parts).alias("part"))
+    n = staged.count()
+    if not n:
         return {"batch_rows": 0, "days": [], "folders": []}
-    folders = _changed_folders(staged, read_store(spark, root, folders=touched))
-    if folders:
-        target = read_store(spark, root, folders=folders)
-        merged = merge_levels(target, staged.filter(F.col("folder").isin(*folders)).drop("folder"))
-        # New files replace a folder only after all tasks have ended, so the
-        # folders can be read while they are rewritten.
-        _write_parts(merged, root, parts, "overwrite", partitionOverwriteMode="dynamic")
-    days = sorted({f.partition("/")[0] for f in folders})
-    return {"batch_rows": staged.count(), "days": days, "folders": folders}
+    with scratch_dir(spark, "changed-folders") as path:
+        changed = stage(_changed_folders(batch, read_store(spark, root, folders=folders_of(batch))), path).filter("rows > 0")
+        found = sorted((r["day"], r["part"]) for r in changed.collect())
+        if found:
+            merged = merge_levels(read_store(spark, root, folders=changed), in_folders(batch, changed).drop("day", "part"))
+            # New files replace a folder only after all tasks have ended, so the
+            # folders can be read while they are rewritten.
+            _write_parts(merged, root, parts, "overwrite", partitionOverwriteMode="dynamic")
+    return {"batch_rows": n, "days": sorted({day for day, _ in found}), "folders": [f"{day}/{part}" for day, part in found]}
 
 
 def replace_window(df: DataFrame, root: str, name: str, labels: list[str]) -> dict[str, int]:
@@ -125,7 +124,7 @@ def replace_window(df: DataFrame, root: str, name: str, labels: list[str]) -> di
     schema = schemas.METRIC_TABLES[name]
     chosen = df.filter(F.col("window_label").isin(*labels)) if labels else df.limit(0)
     with scratch_dir(spark, f"metric-{name}") as scratch:
-        staged = _stage(chosen.select(*[f.name for f in schema.fields]), scratch)
+        staged = stage(chosen.select(*[f.name for f in schema.fields]), scratch)
         counts = {r["window_label"]: r["n"] for r in staged.groupBy("window_label").agg(
             F.count("*").alias("n")).collect()}
         if counts:

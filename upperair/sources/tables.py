@@ -63,31 +63,50 @@ def read_table(spark: SparkSession, path: str, schema=schemas.SOUNDINGS) -> Data
 
 
 def read_store(spark: SparkSession, root: str, days: list[str] | None = None,
-               start=None, end=None, folders: list[str] | None = None) -> DataFrame:
+               start=None, end=None, folders: DataFrame | None = None) -> DataFrame:
     """The stored soundings at ``root``, pruned to whole day folders.
 
     ``days`` (``yyyy-MM-dd``) and a ``start``/``end`` range both become filters on
     the ``day`` partition column, so untouched days are never listed or read;
     the range is also applied to ``time``, which Parquet statistics prune further.
-    ``folders`` (``day/part``) picks single parts of days.
+    ``folders`` picks single parts of days; see :func:`in_folders`.
     """
-    schema = _with_partitions(schemas.SOUNDINGS, {"day", "part"})
-    try:
-        df = spark.read.schema(schema).parquet(root)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-            raise
-        return spark.createDataFrame([], schemas.SOUNDINGS)
+    df = read_folders(spark, root)
     if days is not None:
         df = df.filter(F.col("day").isin(*days))
     if folders is not None:
-        df = df.filter(F.concat_ws("/", "day", "part").isin(*folders))
+        df = in_folders(df, folders)
     if start is not None and end is not None:
         df = df.filter(F.col("day").between(start.strftime("%Y-%m-%d"), end.strftime("%Y-%m-%d")))
         df = df.filter(F.col("time").between(F.lit(start), F.lit(end)))
     return df.select(*schemas.SOUNDING_COLUMNS)
 
 
+def read_folders(spark: SparkSession, root: str) -> DataFrame:
+    """The stored soundings at ``root`` with the ``day`` and ``part`` of their folder."""
+    schema = _with_partitions(schemas.SOUNDINGS, {"day", "part"})
+    try:
+        return spark.read.schema(schema).parquet(root)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def folders_of(rows: DataFrame) -> DataFrame:
+    """The distinct ``day`` and ``part`` of rows, with how many rows each has."""
+    return rows.groupBy("day", "part").agg(F.count("*").alias("rows")).filter("rows > 0")
+
+
+def in_folders(df: DataFrame, folders: DataFrame) -> DataFrame:
+    """Rows of a partitioned table whose ``day`` and ``part`` are in ``folders`` (see :func:`folders_of`).
+
+    The folders are found when the query runs and prune the scan then, so the plan doesn't
+    list them. They are broadcast: one short row for each folder of the store at most.
+    """
+    return df.join(F.broadcast(folders), ["day", "part"], "left_semi")
+
+
 def station_parts(spark: SparkSession, root: str, new: int = 1) -> int:
     """Into how many parts the store at ``root`` splits its stations; ``new`` if it has no rows yet."""
     try:
