@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -30,45 +31,70 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 LENGTH_CLASSES = 64
 CACHED_WORDS = 1_000_000
 
+# The characters by which byte-level vocabularies write bytes: printable ones as themselves, the others from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_CHARS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
-class WordTokenizer:
-    """Token ids of texts as little-endian 32-bit bytes, each distinct word encoded once.
+_MARK, _ALPHANUMERIC = np.zeros((2, 256), bool)
+_MARK[[b for b in range(33, 127) if not chr(b).isalnum() and chr(b) != "'"]] = True
+# First bytes of the letters U+00C0 to U+017F; signs among these end in 0x97 or 0xB7.
+_LATIN = np.isin(np.arange(256), [0xC3, 0xC4, 0xC5])
+_ALPHANUMERIC[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
 
-    Serves tokenizers that drop white space and so treat words apart.
+
+def _parted(texts: list[bytes]) -> list[bytes]:
+    """The texts with marks set apart from the word before and A-Z in lower case, so that they have fewer distinct words.
+
+    Apostrophes stay, as they can open an ending. With combining accents about, case stays,
+    as it can decide whether a letter and its accent become one.
+    """
+    data = b" ".join([b" ", *texts, b""])
+    raw = np.frombuffer(data, np.uint8)
+    before = _ALPHANUMERIC[raw[1:-2]] | (_LATIN[raw[:-3]] & (raw[1:-2] | 0x20 != 0xB7))
+    at = np.flatnonzero(_MARK[raw[2:-1]] & before) + 2
+    borders = np.cumsum([2, *(len(t) + 1 for t in texts)])
+    borders += np.searchsorted(at, borders)
+    data = np.insert(raw, at, 32).tobytes() if len(at) else data
+    if b"\xcc" not in data and b"\xcd" not in data:
+        data = data.lower()
+    return [data[a:b] for a, b in zip(borders.tolist(), borders[1:].tolist())]
+
+
+class WordTokenizer(dict):
+    """Token ids of texts as little-endian 32-bit bytes, each distinct word encoded once and remembered.
+
+    Serves byte-level tokenizers that drop white space, ignore case and part words from marks.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.words: dict[bytes, bytes] = {}
-        if self._of("ab cd") != self._of("ab") + self._of("cd"):
+        self.width = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        self.merge = self.tokenizer.model.tokenize
+        if self._in_full("Ab été. Ef") != self[b"ab"] + self["été".encode()] + self[b"."] + self[b"ef"]:
             raise ValueError(f"{path} doesn't tokenise words one by one")
 
-    def _of(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def encode(self, text: bytes) -> bytes:
-        """Ids of ``text``."""
-        words, known = text.split(), self.words
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            if len(known) > CACHED_WORDS:
-                known.clear()
-            self._learn(list({w for w in words if w not in known}))
-            return b"".join([known[w] for w in words])
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode new words as one text, and part its ids by where each word starts."""
-        texts = [w.decode() for w in words]
-        found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
-        ids, at = np.array(found.ids, "<u4").tobytes(), np.array([a for a, _ in found.offsets])
-        ends = 4 * np.searchsorted(at, np.cumsum([len(t) + 1 for t in texts]))
-        first = 0
-        for word, end in zip(words, ends.tolist()):
-            self.words[word] = ids[first:end]
-            first = end
+    def _in_full(self, text: str) -> bytes:
+        return b"".join([self.width[i] for i in self.tokenizer.encode(text, add_special_tokens=False).ids])
+
+    def __missing__(self, word: bytes) -> bytes:
+        """Encode a new word: one of letters alone by the vocabulary's merges directly, others in full."""
+        if word.isalpha() and word.islower():
+            letters = word.decode("ascii")
+        else:
+            text = word.decode()
+            letters = word.decode("latin-1").translate(_BYTE_CHARS)
+            if not text.isalpha() or text != text.lower() or not is_normalized("NFC", text):
+                letters = ""
+        self[word] = ids = b"".join([self.width[t.id] for t in self.merge(letters)]) if letters else self._in_full(text)
+        return ids
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """Ids of each text."""
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        return [b"".join(map(self.__getitem__, text.split())) for text in _parted(texts)]
 
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}
@@ -92,14 +118,15 @@ def tokenised(docs: DataFrame, tokenizer: str, limit: int = SEQUENCE_TOKENS, end
             docs_ = batch.column("doc_id").to_pylist()
             for first, last in chunks(texts):
                 rows = []
-                for doc, text in zip(docs_[first:last], texts[first:last]):
-                    ids = encode(text) + end
+                for doc, ids in zip(docs_[first:last], encode(texts[first:last])):
+                    ids += end
                     rows += [(doc, i // width, i // 4, min(width, len(ids) - i) // 4, ids[i : i + width])
                              for i in range(0, len(ids), width)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
                     ["doc_id", "piece", "start", "length", "ids"],
                 )
+        pa.default_memory_pool().release_unused()  # workers are reused, and their memory counts while they wait
 
     return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
@@ -262,12 +289,19 @@ def pack(pieces: DataFrame, limit: int = SEQUENCE_TOKENS) -> DataFrame:
 
 def packed_documents(docs: DataFrame, tokenizer: str, limit: int = SEQUENCE_TOKENS) -> DataFrame:
     """Places of all documents' pieces in sequences, with a checksum of each piece's ids."""
-    return pack(
-        tokenised(docs, tokenizer, limit).select(
-            "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")
-        ),
-        limit,
-    )
+    pieces = tokenised(docs, tokenizer, limit).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    # Staged first, so that tokenising and numbering don't keep two Python workers at once for every core.
+    return pack(staged(pieces, "document-pieces"), limit)
+
+
+def packed_tokens(docs: DataFrame, tokenizer: str, limit: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Like :func:`packed_documents`, with each piece's ``ids`` in place of their checksum.
+
+    A sequence is the ``ids`` of its pieces in order of ``offset``. The ids are shuffled once,
+    to the places that were found from the pieces' lengths.
+    """
+    pieces = staged(tokenised(docs, tokenizer, limit).withColumn("row", F.monotonically_increasing_id()), "document-pieces")
+    return pieces.join(pack(pieces.select("row", "length"), limit).drop("length"), "row").drop("row")
 
 
 def pack_document_table(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
