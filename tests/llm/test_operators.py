@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -245,6 +246,29 @@ def test_wrappers_named_like_boilerplate_keep_the_article(page):
     assert main_text(page.format(text)) == text
 
 
+@pytest.mark.parametrize("page", [
+    "<article><p>{}</p></article><ol class='comment-list'><li>I was at the river and it is not as long as you say, by far.</ol>",
+    "<article><p>{}</p></article><div class='post-comments'><p>I was at the river and it is not as long as you say, by far.</div>",
+    "<article><p>{}</p><button>Send it</button><label for=x>Your name</label></article>",
+    "<div><p>{}</div><div><a href=/x><h3>The story of the other town and of what was in it for all of us to see and hear</h3></a></div>",
+])
+def test_comments_form_parts_and_linked_blocks_are_left_out(page):
+    text = "The story of the town and of the river is told in a book that was found on the hill."
+    assert main_text(page.format(text)) == text
+
+
+def test_a_sentence_that_is_mostly_a_link_stays_in_its_article():
+    page = "<article><p>It rained for a week.</p><p>See the <a href=/r>full report on the river</a>.</p><p>Then it was dry.</p></article>"
+    assert main_text(page) == "It rained for a week. See the full report on the river. Then it was dry."
+
+
+@pytest.mark.parametrize("part", ['<a title="x>y', "</div>", "<article>", "<div class='x", "<script ", "<", "<b <i"])
+def test_time_grows_with_a_damaged_page_and_not_with_its_square(part):
+    begun = time.process_time()
+    main_text("<p>text</p>" + part * 100_000 + "<p>more</p>")
+    assert time.process_time() - begun < 4
+
+
 @pytest.mark.parametrize("url, host, path, rule, verdict", [
     ("https://News.Example.net/en/1?x=2", "news.example.net", "/en/1", "example.net/en/", "allow"),
     ("http://a.net", "a.net", "", None, "allow"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,7 +32,7 @@ STOP_WORDS = frozenset(
     "el los las y del se por con una para es al lo como más o".split()
 )
 
-_BOILERPLATE = frozenset("nav header footer aside form menu dialog".split())
+_BOILERPLATE = frozenset("nav header footer aside form menu dialog button label fieldset".split())
 _MAIN = frozenset(("article", "main"))
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike strong "
@@ -44,10 +45,16 @@ _ASIDE_WORD = (
 )
 # Whole names made of such words and numbers: "cookie-banner" and "sidebar-2", but not "has-sidebar".
 _ASIDE = re.compile(rf"(?i)(?:^|\s){_ASIDE_WORD}(?:[_-]+(?:{_ASIDE_WORD}|\d+))*(?:$|\s)")
-_TOKEN = re.compile(
-    r"(?is)<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>"
+# Longer names of readers' comments, such as "comment-list" and "post-comments", but not "comments-open".
+_COMMENT = r"(?:comments?|replies|respond)"
+_COMMENTS = re.compile(
+    rf"(?i)(?:^|\s)(?:{_COMMENT}[_-](?!open|closed|enabled|disabled|off|on\b)[\w-]+|(?!has-|no-|with-)[\w-]+[_-]{_COMMENT})(?:$|\s)"
 )
+_HIDDEN = re.compile(
+    r"(?is)<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*>"
+)
+_TAG = re.compile(r"(?i)<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>")
+_BROKEN_TAG = re.compile(r"(?i)<(/?)([a-z][^\s/>]*)([^>]*)>")
 _NAMES = re.compile(r"(?i)\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))")
 
 
@@ -60,7 +67,40 @@ class _Container:
     aside: bool
     named_aside: bool
     main: bool
+    inside_tag: bool = False
+    inside_named: bool = False
     holds_article: bool = False
+    holds_main: bool = False
+
+    def hold(self, main: bool) -> None:
+        """Note an article, or a main part, in this container and those around it."""
+        s = self
+        while s and not (s.holds_main if main else s.holds_article):
+            s.holds_article = True
+            if main:
+                s.holds_main, s.named_aside = True, False
+            s = s.outer
+
+
+def _tags(page: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """Start and end of each tag, whether it closes, its name and its attributes; comments, scripts and the like have no name.
+
+    A tag ends at the first ``>`` outside quotes. Once a quote is found that never closes,
+    quotes no longer count, so the time stays in proportion to the page.
+    """
+    pattern, at, last = _TAG, 0, page.rfind(">")
+    while 0 <= (at := page.find("<", at)) < last:
+        found = _HIDDEN.match(page, at)
+        if found:
+            yield at, found.end(), False, "", ""
+        elif page[at + 1].isalpha() or page[at + 1] == "/":
+            found = pattern.match(page, at)
+            if not found and pattern is _TAG and _BROKEN_TAG.match(page, at):
+                pattern = _BROKEN_TAG
+                continue
+            if found:
+                yield at, found.end(), bool(found[1]), found[2].lower(), found[3]
+        at = found.end() if found else at + 1
 
 
 @dataclass
@@ -83,7 +123,8 @@ def blocks(page: str) -> list[Block]:
     out, parts, linked = [], [], 0
     opened: list[_Container] = []
     stack = [_Container("", None, False, False, False)]
-    links, at, elsewhere = 0, 0, False
+    still_open = Counter()
+    link, at, elsewhere = 0, 0, False  # ``link``: how deep the link that is open now began, or 0
 
     def close() -> None:
         nonlocal parts, linked
@@ -92,35 +133,40 @@ def blocks(page: str) -> list[Block]:
             out.append((text, linked, stack[-1]))
         parts, linked = [], 0
 
-    for tag in _TOKEN.finditer(page):
-        text = page[at : tag.start()]
+    for start, end, closes, name, attributes in _tags(page):
+        text = page[at:start]
         parts.append(text)
-        linked += len(text) * (links > 0)
-        at = tag.end()
-        name = (tag[3] or "").lower()
+        linked += len(text) * (link > 0)
+        at = end
         if not name:
             continue
         if name == "a":
-            links = max(0, links - 1) if tag[2] else links + 1
+            link = len(stack) if not closes and "href" in attributes.lower() else 0
         if name in _INLINE:
             continue
         close()
-        links = 0
-        if tag[2]:
-            found = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == name), None)
-            if found is not None:
-                del stack[found:]
-        elif name not in _VOID and name not in ("p", "li") and not tag[4].endswith("/"):
-            named = " ".join(a or b or c for a, b, c in _NAMES.findall(tag[4]))
+        if closes:
+            while still_open[name]:
+                tag = stack.pop().tag
+                still_open[tag] -= 1
+                if tag == name:
+                    break
+            if len(stack) < link:
+                link = 0
+        elif name not in _VOID and name not in ("p", "li") and not attributes.endswith("/"):
+            named = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
+            outer = stack[-1]
             if name in _MAIN:
-                for s in stack:
-                    s.holds_article = True
-                    s.named_aside = s.named_aside and name != "main"
-                elsewhere = elsewhere or not any(s.aside or s.named_aside for s in stack)
-            aside = name in _BOILERPLATE and not (name == "header" and stack[-1].main)
-            named_aside = name not in ("body", "head", "html", *_MAIN) and bool(_ASIDE.search(named))
-            opened.append(_Container(name, stack[-1], aside, named_aside, name in _MAIN or stack[-1].main))
+                outer.hold(name == "main")
+                elsewhere = elsewhere or not (outer.inside_tag or outer.inside_named and name != "main")
+            aside = name in _BOILERPLATE and not (name == "header" and outer.main)
+            named_aside = name not in ("body", "head", "html", *_MAIN) and bool(_ASIDE.search(named) or _COMMENTS.search(named))
+            opened.append(_Container(
+                name, outer, aside, named_aside, name in _MAIN or outer.main,
+                inside_tag=outer.inside_tag or aside, inside_named=name != "main" and (outer.inside_named or named_aside),
+            ))
             stack.append(opened[-1])
+            still_open[name] += 1
     parts.append(page[at:])
     close()
     for s in opened:
@@ -134,7 +180,8 @@ def first_pass(block: Block) -> bool | None:
         return False
     size = len(block.text)
     if block.linked > MAX_LINK_SHARE * size:
-        return False
+        # A sentence of the article can be mostly a link; a menu has little else.
+        return None if block.main and block.linked < 0.9 * size else False
     if block.main:
         return True
     words = block.text.lower().split()
