@@ -34,7 +34,9 @@ TOP = 2000
 SHARES = 64
 PLACES = 1 << 16
 BITMAP_BITS = 1 << 26
-HELD_RUNS = 1 << 22
+HELD_RUNS = 1 << 20
+SLICE_ROWS = 256
+CHUNK_BYTES = 1 << 18
 
 _BLANK, _END = np.zeros((2, 256), bool)
 _BLANK[[9, 32]] = True
@@ -109,13 +111,15 @@ def _seed(lang: str) -> int:
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Runs, list[str]]]:
     polynomials = Polynomial(12), Polynomial(13)
-    for batch in batches:
-        texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
-        langs = batch.column("lang").to_pylist()
-        seeds = {lang: _seed(lang) for lang in set(langs)}
-        for first, last in chunks(texts):
-            here = langs[first:last]
-            yield Runs(texts[first:last], np.array([seeds[x] for x in here], np.uint64), polynomials), here
+    for whole in batches:
+        for start in range(0, len(whole), SLICE_ROWS):  # so that few texts are held twice
+            batch = whole.slice(start, SLICE_ROWS)
+            texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
+            langs = batch.column("lang").to_pylist()
+            seeds = {lang: _seed(lang) for lang in set(langs)}
+            for first, last in chunks(texts, CHUNK_BYTES):
+                here = langs[first:last]
+                yield Runs(texts[first:last], np.array([seeds[x] for x in here], np.uint64), polynomials), here
 
 
 def _count_runs(find: Callable[[Runs], Iterator[tuple[np.ndarray, int]]]):
@@ -123,11 +127,13 @@ def _count_runs(find: Callable[[Runs], Iterator[tuple[np.ndarray, int]]]):
 
     def counted(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
         prints, checks, places = (np.concatenate(x) for x in zip(*held))
+        held.clear()
         order = np.argsort(prints)
-        prints, checks = prints[order], checks[order]
+        prints, checks, places = prints[order], checks[order], places[order]
+        del order
         first = np.flatnonzero(np.r_[True, (prints[1:] != prints[:-1]) | (checks[1:] != checks[:-1])])
         n = np.diff(np.r_[first, len(prints)])
-        prints, checks, places = prints[first], checks[first], places[order[first]]
+        prints, checks, places = prints[first], checks[first], places[first]
         for i in range(0, len(prints), 1 << 17):
             part = slice(i, i + (1 << 17))
             yield pa.RecordBatch.from_arrays([pa.array(x[part]) for x in (prints, checks, n, places)], ["print", "check", "n", "place"])
@@ -140,9 +146,11 @@ def _count_runs(find: Callable[[Runs], Iterator[tuple[np.ndarray, int]]]):
                 size += len(at)
             if size > HELD_RUNS:
                 yield from counted(held)
-                held, size = [], 0
+                pa.default_memory_pool().release_unused()
+                size = 0
         if size:
             yield from counted(held)
+        pa.default_memory_pool().release_unused()
 
     return count
 
