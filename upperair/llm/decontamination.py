@@ -21,7 +21,10 @@ from upperair.llm.tables import read_corpus
 
 Q = 8
 EDIT_SHARE = 0.1
-MIN_CHARS = 40
+# Shorter items must be copied exactly.
+EXACT_BELOW = 40
+# Equal q-grams of a text and the items that are looked at together.
+SLICE_HITS = 2_000_000
 # Benchmark text that one pass over the documents carries to every task.
 BLOCK_CHARS = 8_000_000
 _FILTER_BITS = 22
@@ -50,10 +53,10 @@ class Items:
 
     def __init__(self, ids: list[int], texts: list[str | None]):
         plains = [plain(t) for t in texts]
-        keep = [i for i, p in enumerate(plains) if len(p) >= MIN_CHARS]
+        keep = [i for i, p in enumerate(plains) if len(p) >= Q]
         self.ids, self.texts = [ids[i] for i in keep], [plains[i] for i in keep]
         self.sizes = np.array([len(t) for t in self.texts], np.int64)
-        self.budgets = (EDIT_SHARE * self.sizes).astype(np.int64)
+        self.budgets = np.where(self.sizes < EXACT_BELOW, 0, EDIT_SHARE * self.sizes).astype(np.int64)
         grams = [_grams(t) for t in self.texts]
         all_ = np.concatenate([np.zeros(0, "<u8"), *grams])
         order = np.argsort(all_, kind="stable")
@@ -74,19 +77,30 @@ class Items:
         same = self.grams[slot] == grams[at]
         at, slot = at[same], slot[same]
         times = self.times[slot]
-        hit = np.repeat(self.first[slot] - np.cumsum(times) + times, times) + np.arange(times.sum())
-        item = self.item[hit]
-        diagonal = np.repeat(at, times) - self.place[hit] + (1 << 20)
+        sums, cuts = np.cumsum(times), [0]
+        while cuts[-1] < len(at):
+            done = sums[cuts[-1] - 1] if cuts[-1] else 0
+            cuts.append(max(cuts[-1] + 1, int(np.searchsorted(sums, done + SLICE_HITS, "right"))))
         found = []
         for shift in (0, self.band // 2):
-            band = (diagonal + shift) // self.band
-            keys, count = np.unique(item << 40 | band, return_counts=True)
+            parts = [self._bands(at[a:b], slot[a:b], shift) for a, b in zip(cuts, cuts[1:])]
+            if not parts:
+                continue
+            keys, which = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+            count = np.bincount(which, np.concatenate([n for _, n in parts]))
             items = keys >> 40
             need = np.maximum(1, self.sizes[items] + 1 - Q * (self.budgets[items] + 1))
             ok = count >= need
             found += zip(items[ok].tolist(), ((keys[ok] & ((1 << 40) - 1)) * self.band - shift - (1 << 20)).tolist())
         return found
 
+    def _bands(self, at: np.ndarray, slot: np.ndarray, shift: int) -> tuple[np.ndarray, np.ndarray]:
+        """Items' bands of diagonals that hold the q-grams at ``at``, and how many each holds."""
+        times = self.times[slot]
+        hit = np.repeat(self.first[slot] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        diagonal = np.repeat(at, times) - self.place[hit] + (1 << 20)
+        return np.unique(self.item[hit] << 40 | (diagonal + shift) // self.band, return_counts=True)
+
     def align(self, data: np.ndarray, item: int, diagonal: int) -> tuple[int, int]:
         """Fewest edits that turn the item into a part of ``data`` inside the band, and where the part ends."""
         text, budget = self.texts[item], int(self.budgets[item])
@@ -124,7 +138,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     An item is found where a passage of the text differs from it by at most a tenth of
     the item's letters and digits; ``edits`` counts the differences of the best such
     passage and ``share`` is their part of the item. Items of fewer than 40 letters and
-    digits are too short to tell and are left out, as are null and empty ones. A null
+    digits are found where they are copied exactly; those of fewer than 8 are left out, as are
+    null and empty ones. A null
     or empty text holds nothing. Repeated rows each give their own results. A large
     benchmark is taken in blocks of bounded size, each in its own pass.
     """
