@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 from upperair.llm.decontamination import benchmark_passages
 from upperair.llm.line_dedup import drop_common_lines
 from upperair.llm.near_duplicates import near_duplicates
-from upperair.llm.packing import TOKENIZER_FILE, packed_documents
+from upperair.llm.packing import TOKENIZER_FILE, packed_tokens
 from upperair.llm.quality_classifier import learn, score
 from upperair.llm.tables import read_corpus, staged
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that the quality classifier, learnt from all labels, rejects."""
+    """Drop the documents that the quality classifier, learnt from all labels, rejects.
+
+    Null and empty texts are scored too; each repeated row is judged by its own text.
+    """
     ranker = learn(docs, read_corpus(spark, folder, "labels"))
     return score(docs, ranker).filter("predicted = 1").select(*docs.columns)
 
@@ -47,8 +50,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenise the documents and give their pieces places in training sequences."""
-    return packed_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    """Tokenise the documents and give their pieces, ids included, places in training sequences.
+
+    A null or empty text is a piece of its end token alone; repeated rows each get a place.
+    """
+    return packed_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
