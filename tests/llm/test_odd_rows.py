@@ -8,6 +8,7 @@ from tests.llm.test_operators import ODD, prose
 from upperair.llm.decontamination import benchmark_passages
 from upperair.llm.language_id import TextModel, gram_counts, identify
 from upperair.llm.language_model import score_texts
+from upperair.llm.license_notices import find_notices
 from upperair.llm.line_dedup import drop_common_lines
 from upperair.llm.near_duplicates import near_duplicates
 from upperair.llm.page_text import extract_text
@@ -52,6 +53,7 @@ ROW_WISE = {
     "page text": lambda df: extract_text(df.withColumnRenamed("text", "html")),
     "urls": lambda df: judge_urls(df.withColumn("url", F.concat(F.lit("http://a.org/"), "text"))),
     "line dedup": drop_common_lines,
+    "license notices": find_notices,
 }
 
 
