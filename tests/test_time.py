@@ -53,3 +53,10 @@ def test_bounds_must_be_utc():
         as_utc_instant("2025-10-14T12:00:00+01:00")
     with pytest.raises(ValueError):
         as_utc_instant(dt.datetime(2025, 10, 14, 12))
+
+
+def test_a_missing_end_is_now():
+    from upperair.functions.time import UTC, as_utc_instant
+
+    before = dt.datetime.now(UTC)
+    assert before <= as_utc_instant(None) <= dt.datetime.now(UTC)

@@ -50,13 +50,15 @@ def is_synoptic(col: Column | str) -> Column:
     return utc_hour(col).isin(0, 12)
 
 
-def as_utc_instant(value: dt.datetime | str, name: str = "end") -> dt.datetime:
+def as_utc_instant(value: dt.datetime | str | None, name: str = "end") -> dt.datetime:
     """Validate a bound: it must carry a zone with zero UTC offset.
 
     Accepts an aware ``datetime``, an ISO-8601 string with an offset, or the
-    ``YYYYMMDDHH`` form, which is UTC by definition. A zone-less value or a non-UTC
+    ``YYYYMMDDHH`` form, which is UTC by definition; ``None`` is the current time. A zone-less value or a non-UTC
     offset raises ``ValueError`` before any data is read.
     """
+    if value is None:
+        return dt.datetime.now(UTC)
     if isinstance(value, str):
         text = value.strip()
         if len(text) == 10 and text.isdigit():

@@ -81,7 +81,7 @@ def service_batch(level_batches, deliveries, station_lines, end, days=DEFAULT_DA
 
 
 def ingest_service_batches(spark: SparkSession, level_batches, deliveries, station_lines,
-                           root: str, end, days=DEFAULT_DAYS, all_hours=False) -> dict:
+                           root: str, end=None, days=DEFAULT_DAYS, all_hours=False) -> dict:
     """Scheduled ingest of delivered level batches into the soundings at ``root``.
 
     A zone-less or non-UTC ``end`` raises before anything is read or written;
@@ -131,7 +131,7 @@ def archive_batch_by_file(archive_lines, deliveries, station_lines, end, days=DE
 
 
 def ingest_archive_files(spark: SparkSession, archive_lines, deliveries, station_lines,
-                         root: str, report: str, end, days=DEFAULT_DAYS, all_hours=False) -> dict:
+                         root: str, report: str, end=None, days=DEFAULT_DAYS, all_hours=False) -> dict:
     """Decode landed archive files and upsert them into the soundings at ``root``.
 
     What became of each listed station (see :func:`ingest_report`) is written to the new

@@ -44,7 +44,7 @@ def compute_metrics(soundings: DataFrame, end, windows=None, as_of=None,
     }
 
 
-def refresh_metrics(spark: SparkSession, soundings: DataFrame, metrics_root: str, end,
+def refresh_metrics(spark: SparkSession, soundings: DataFrame, metrics_root: str, end=None,
                     windows=None, as_of=None, tables=None, readings: DataFrame | None = None) -> DataFrame:
     """Compute and store the metric tables; returns rows written per label and table.
 
@@ -108,7 +108,7 @@ def _stored(spark: SparkSession, root: str, name: str) -> bool:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
 
 
-def refresh_from_summaries(spark: SparkSession, summaries_root: str, metrics_root: str, end,
+def refresh_from_summaries(spark: SparkSession, summaries_root: str, metrics_root: str, end=None,
                            windows=None, as_of=None, tables=None) -> DataFrame:
     """:func:`refresh_metrics` from stored summaries alone; no levels are read."""
     end = as_utc_instant(end)
@@ -124,7 +124,7 @@ def refresh_from_summaries(spark: SparkSession, summaries_root: str, metrics_roo
 
 
 def scheduled_refresh(spark: SparkSession, ingest, soundings_root: str, metrics_root: str,
-                      end, windows=None, summaries_root: str | None = None) -> DataFrame:
+                      end=None, windows=None, summaries_root: str | None = None) -> DataFrame:
     """Daily run: ``ingest()`` first, then launches per cycle for all windows ending
     at the ingest end, read back from the stored table.
 
