@@ -20,6 +20,15 @@ def great_circle_km(a: Column, b: Column) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
 
 
+def station_places(inventory: DataFrame) -> DataFrame:
+    """Each station with a valid position ``at``; of a repeated ID the first line counts."""
+    return (
+        inventory.groupBy(F.col("stnid").alias("station"))
+        .agg(F.min_by(F.struct("lat", "lon"), "line_no").alias("at"))
+        .filter("at.lat between -90 and 90 and at.lon between -180 and 180")
+    )
+
+
 def launch_coverage_gaps(in_window: DataFrame, inventory: DataFrame, cycles: list[dt.datetime]) -> DataFrame:
     """Per station and missed cycle, the nearest station that did launch, and its distance.
 
@@ -28,13 +37,8 @@ def launch_coverage_gaps(in_window: DataFrame, inventory: DataFrame, cycles: lis
     scan. Each missed launch then looks through its cycle's launches, held as one array that
     the inventory bounds, so no pairs of stations become rows.
     """
-    places = (
-        inventory.groupBy(F.col("stnid").alias("station"))
-        .agg(F.min_by(F.struct("lat", "lon"), "line_no").alias("at"))
-        .filter("at.lat between -90 and 90 and at.lon between -180 and 180")
-    )
     flown = F.collect_set(F.when(is_synoptic("time"), utc_hour_start("time")))
-    stations = in_window.groupBy("station").agg(flown.alias("flown")).join(places, "station")
+    stations = in_window.groupBy("station").agg(flown.alias("flown")).join(station_places(inventory), "station")
     due = F.array(*[F.lit(c) for c in cycles])
     missed = stations.select("station", "at", F.explode(F.array_except(due, "flown")).alias("cycle"))
     launches = (

@@ -226,9 +226,9 @@ def service_report(level_batches, station_lines, end, days=DEFAULT_DAYS, all_hou
     )
 
 
-def replay_batch(level_batches, archive_lines, deliveries, station_lines, end,
-                 days=DEFAULT_DAYS, all_hours=False) -> DataFrame:
-    """Every delivery, service and archive together, reduced to one row per key.
+def delivered_levels(level_batches, archive_lines, deliveries, station_lines, end,
+                     days=DEFAULT_DAYS, all_hours=False) -> DataFrame:
+    """Cleaned levels of every delivery, service and archive together, with ``delivery_id`` and ``seq``.
 
     A station with an undecodable archive file loses its archive rows only.
     """
@@ -241,10 +241,16 @@ def replay_batch(level_batches, archive_lines, deliveries, station_lines, end,
     archive = filter_time_range(archive, end, days)
     if not all_hours:
         archive = filter_synoptic(archive)
-    both = service.select("delivery_id", "seq", *SOUNDING_COLUMNS).unionByName(
+    return service.select("delivery_id", "seq", *SOUNDING_COLUMNS).unionByName(
         archive.select("delivery_id", "seq", *SOUNDING_COLUMNS)
     )
-    return _landing_keep_first(both, deliveries)
+
+
+def replay_batch(level_batches, archive_lines, deliveries, station_lines, end,
+                 days=DEFAULT_DAYS, all_hours=False) -> DataFrame:
+    """:func:`delivered_levels` reduced to one row per key."""
+    levels = delivered_levels(level_batches, archive_lines, deliveries, station_lines, end, days, all_hours)
+    return _landing_keep_first(levels, deliveries)
 
 
 def require_registered(arrived: DataFrame, deliveries: DataFrame, key: str) -> None:

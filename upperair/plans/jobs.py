@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from upperair.functions.time import UTC, as_utc_instant
-from upperair.operators import audits, coverage, levels, metrics, soundings, views
+from upperair.operators import audits, coverage, levels, metrics, profiles, records, soundings, views
 from upperair.operators.windows import ALL_WINDOWS, expand_windows, label_frame, window_bounds
 from upperair.plans import ingest
 from upperair.plans.refresh import refresh_metrics
@@ -33,6 +33,7 @@ METRICS_END = dt.datetime(2025, 6, 30, 12, tzinfo=UTC)
 METRICS_AS_OF = dt.datetime(2025, 7, 1, 1, tzinfo=UTC)
 INGEST_END = dt.datetime(2025, 10, 14, 12, tzinfo=UTC)
 INGEST_DAYS = 400
+OUTLOOK_START = dt.datetime(2025, 6, 1, tzinfo=UTC)
 STATS_DECIMALS = 6
 WINDOW = "30d"
 
@@ -482,3 +483,67 @@ def screen_soundings_job(spark, tables_dir, root=None):
     write_soundings(marked.filter("faults = ''"), os.path.join(root, "soundings"))
     marked.filter("faults != ''").write.parquet(os.path.join(root, "quarantine"))
     return spark.read.schema(marked.schema).parquet(os.path.join(root, "quarantine"))
+
+
+# Profiles and records
+
+
+def _clean_soundings(spark, tables_dir):
+    return _table(spark, tables_dir, "soundings").filter(soundings.faults_of_level() == "")
+
+
+def _places(spark, tables_dir):
+    inventory = catalog.read_station_inventory(_table(spark, tables_dir, "inventory_lines"), keep_line_no=True)
+    return coverage.station_places(inventory)
+
+
+def standard_level_profiles_job(spark, tables_dir):
+    """Every stored sounding at the standard pressure levels."""
+    return profiles.standard_level_profiles(_clean_soundings(spark, tables_dir))
+
+
+def monthly_climate_job(spark, tables_dir):
+    """Monthly means per station, launch hour and standard level."""
+    return profiles.monthly_climate(standard_level_profiles_job(spark, tables_dir))
+
+
+def upper_air_maps_job(spark, tables_dir, level=500):
+    """Height and temperature of one level on a worldwide grid, per launch cycle."""
+    return profiles.upper_air_maps(standard_level_profiles_job(spark, tables_dir), _places(spark, tables_dir), level)
+
+
+def hydrostatic_heights_job(spark, tables_dir):
+    """Height of every stored level as pressure, temperature and humidity give it."""
+    return profiles.hydrostatic_heights(_clean_soundings(spark, tables_dir))
+
+
+def convective_indices_job(spark, tables_dir):
+    """Thunderstorm potential of every stored sounding."""
+    return profiles.convective_indices(_clean_soundings(spark, tables_dir))
+
+
+def balloon_drift_job(spark, tables_dir):
+    """Position of every delivered balloon at every level of its flight."""
+    return profiles.balloon_drift(_table(spark, tables_dir, "level_batches"), _table(spark, tables_dir, "deliveries"),
+                                  _places(spark, tables_dir))
+
+
+def level_history_job(spark, tables_dir, root=None, end=INGEST_END, days=INGEST_DAYS):
+    """All values that each delivered level has had, written as a table and read back."""
+    root = root or fresh_dir(spark, "level-history")
+    deliveries = _table(spark, tables_dir, "deliveries")
+    arrivals = ingest.delivered_levels(_table(spark, tables_dir, "level_batches"), _table(spark, tables_dir, "archive_lines"),
+                                       deliveries, _table(spark, tables_dir, "station_list_lines"), end, days)
+    history = records.level_history(arrivals, deliveries)
+    history.write.parquet(root)
+    return spark.read.schema(history.schema).parquet(root)
+
+
+def sensor_breaks_job(spark, tables_dir):
+    """Per station and band, the clearest jump of its temperatures against the network's."""
+    return records.sensor_breaks(band_stats_by_station_job(spark, tables_dir))
+
+
+def launch_outlook_job(spark, tables_dir, start=OUTLOOK_START, cycles=60):
+    """Chance that each station reports each launch cycle of a month."""
+    return records.launch_outlook(_table(spark, tables_dir, "soundings"), start, cycles)
