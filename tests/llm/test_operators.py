@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import time
 import zlib
 from collections import Counter
@@ -143,6 +144,21 @@ def test_quality_rules_count_by_hand(spark):
     assert all(found[len(ODD) + 26 + i]["kept"] for i in range(25))  # exact copies are one text
 
 
+def test_common_lines_leave_the_text(spark):
+    """Each line of made-up texts against a plain count of the texts that hold it."""
+    rng = np.random.default_rng(4)
+    pool = [prose(500 + i, 3 + i % 4) for i in range(30)] + ["", "  ", "Same", " same "]
+    texts = ["\n".join(pool[int(i)] for i in rng.choice(len(pool), rng.integers(1, 40), p=np.arange(1, 35) / 595)) for _ in range(60)]
+    texts += [texts[0]] * 30 + ODD
+    holders = Counter(line for t in set(filter(None, texts)) for line in {x.strip(" ").lower() for x in t.split("\n")})
+    common = lambda x: x.strip() and holders[x.strip(" ").lower()] >= 20
+    for row in judge_quality(table(spark, texts)).collect():
+        lines = (texts[row["doc_id"]] or "").split("\n")
+        assert row["text"] == "\n".join(x for x in lines if not common(x))
+        worded = sum(len(x) for x in lines if x.strip(" \t\n\v\f\r"))
+        assert abs(row["common_share"] * worded - sum(len(x) for x in lines if common(x))) < 1e-6
+
+
 def test_a_line_is_common_on_a_large_host_as_on_a_small_one(spark):
     boiler = [f"{prose(900, 60)}\n{i}" for i in range(25)]
     others = [f"text {i}" for i in range(3000)]
@@ -287,3 +303,30 @@ def test_url_templates_learn_from_decided_urls(spark):
     rules = {f"h.org/{kind}/{i}/": v for kind, v in (("bad", "block"), ("good", "allow")) for i in range(20)}
     found = judge_urls(spark.createDataFrame(urls, "url string"), rules).filter("rule is null").groupBy("template", "verdict").count().collect()
     assert sorted(map(tuple, found)) == [("/bad/*/p", "block", 20), ("/good/*/p", "allow", 20)]
+
+
+def test_url_templates_reach_any_depth(spark):
+    """Made-up paths of up to eight places against a plain walk down each host's tree."""
+    rng = np.random.default_rng(6)
+    value = lambda i: str(rng.integers(0, 40)) if i in (1, 5, 6) else "ab"[rng.integers(0, 2)]
+    paths = ["/" + "/".join(value(i) for i in range(rng.integers(0, 9))) for _ in range(1500)] + ["/" + "x/" * 300, "", "//"]
+
+    def templates(places, found):
+        if not places:
+            return
+        heads = [p[0] for p, _ in places if p]
+        k = len(set(heads))
+        varies = k >= 10 and k >= 0.05 * len(heads)
+        groups = {}
+        for p, i in places:
+            if p:
+                found[i] += "/" + ("*" if varies else p[0])
+                groups.setdefault("*" if varies else p[0], []).append((p[1:], i))
+        for group in groups.values():
+            templates(group, found)
+
+    expected = [""] * len(paths)
+    templates([(re.sub("^/|/$", "", p).split("/"), i) for i, p in enumerate(paths)], expected)
+    urls = spark.createDataFrame([(i, "http://h.org" + p) for i, p in enumerate(paths)], "i int, url string")
+    found = {r["i"]: r["template"] for r in judge_urls(urls, {}).collect()}
+    assert [found[i] for i in range(len(paths))] == expected

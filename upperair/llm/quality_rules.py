@@ -60,18 +60,31 @@ def _repeated_words(words: Column) -> Column:
     return let(windows, count)
 
 
-def _common_share(docs: DataFrame) -> DataFrame:
-    """Per host and text, the share of its characters that lies in lines common on the host."""
-    line = F.explode(F.transform(_lines(F.col("text")), lambda x: F.struct(
-        F.xxhash64(F.lower(F.trim(x))).alias("line"), F.length(x).alias("size"))))
+def _common_lines(docs: DataFrame) -> DataFrame:
+    """Per host and text, where lines common on the host stand (``places``, from 0) and their characters (``gone``)."""
+    line = F.transform(F.split("text", "\n"), lambda x, i: F.struct(
+        i.alias("place"), F.xxhash64(F.lower(F.trim(x))).alias("line"), F.length(x).alias("size"), (_without(x, BLANKS) != "").alias("worded")))
     lines = staged(
-        docs.select("host", "text_hash", line.alias("l")).groupBy("host", "text_hash", "l.line").agg(F.sum("l.size").alias("size")),
+        docs.select("host", "text_hash", F.explode(line).alias("l")).filter("l.worded")
+        .groupBy("host", "text_hash", "l.place").agg(F.first("l.line").alias("line"), F.first("l.size").alias("size")),
         "host-lines",
     )
-    common = lines.groupBy("host", "line").agg(F.count("*").alias("n")).filter(F.col("n") >= COMMON_TEXTS).select("host", "line")
-    gone = lines.join(common, ["host", "line"]).groupBy("host", "text_hash").agg(F.sum("size").alias("gone"))
-    total = lines.groupBy("host", "text_hash").agg(F.sum("size").alias("total"))
-    return gone.join(total, ["host", "text_hash"]).select("host", "text_hash", (F.col("gone") / F.col("total")).alias("common_share"))
+    holders = lines.select("host", "line", "text_hash").distinct().groupBy("host", "line").agg(F.count("*").alias("n"))
+    common = holders.filter(F.col("n") >= COMMON_TEXTS).select("host", "line")
+    return lines.join(common, ["host", "line"]).groupBy("host", "text_hash").agg(
+        F.sum("size").alias("gone"), F.sort_array(F.collect_list("place")).alias("places"))
+
+
+def _without_lines(text: Column, places: Column) -> Column:
+    """The text without the lines at ``places``, put together from the stretches between them."""
+
+    def rest(lines: Column) -> Column:
+        ends = F.concat(places, F.array(F.size(lines)))
+        stretch = lambda end, i: let(
+            F.when(i == 0, 0).otherwise(F.get(ends, i - 1) + 1), lambda start: F.slice(lines, start + 1, end - start))
+        return F.array_join(F.flatten(F.transform(ends, stretch)), "\n")
+
+    return F.when(places.isNull(), text).otherwise(let(F.split(text, "\n"), rest))
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
@@ -81,8 +94,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     words, or over half of them in repeated three-word windows. Of the others those are
     dropped of which over half the characters lie in lines common on their host: held by
     at least 20 of its different texts, on large hosts as on small ones. Exact copies count
-    as one text, so copying a document doesn't condemn it. ``common_share`` is that part. A null text has
-    no words. Rows without a source share one host. Repeated rows are each judged.
+    as one text, so copying a document doesn't condemn it. ``common_share`` is that part, and ``text`` is
+    the text without these lines; if it isn't used, texts aren't shuffled. A null text has no words. Rows without a source share one host. Repeated rows are each judged.
     """
     docs = docs.select(
         "doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("host")
@@ -94,14 +107,16 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         "doc_id", "host", "text_hash",
         F.length(_without(text, BLANKS)).cast("long").alias("word_chars"),
         (F.length(text) - F.length(_without(text, SYMBOLS))).cast("long").alias("n_symbols"),
-        lines.cast("long").alias("n_dup_lines"), counts.alias("c"),
+        lines.cast("long").alias("n_dup_lines"), counts.alias("c"), "text",
+        F.aggregate(_lines(text), F.lit(0).cast("long"), lambda n, x: n + F.length(x)).alias("line_chars"),
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return (
-        judged.join(_common_share(docs), ["host", "text_hash"], "left")
+        judged.join(_common_lines(docs), ["host", "text_hash"], "left")
         .select(
             "doc_id", F.col("c.n").cast("long").alias("n_words"), "word_chars", "n_symbols", "n_dup_lines",
-            F.col("c.again").cast("long").alias("n_repeat_words"), F.coalesce("common_share", F.lit(0.0)).alias("common_share"),
+            F.col("c.again").cast("long").alias("n_repeat_words"), F.coalesce(F.col("gone") / F.col("line_chars"), F.lit(0.0)).alias("common_share"),
+            _without_lines(text, F.col("places")).alias("text"),
         )
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("common_share") <= MAX_COMMON_SHARE))
@@ -110,4 +125,4 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
 def judge_document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality rules over the whole ``documents`` table."""
-    return judge_quality(read_corpus(spark, folder, "documents"))
+    return judge_quality(read_corpus(spark, folder, "documents")).drop("text")

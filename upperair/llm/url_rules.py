@@ -12,11 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from upperair.llm.tables import put_back, read_corpus, set_aside
+from upperair.llm.tables import put_back, read_corpus, set_aside, staged
 
 # Host and path prefix, with the verdict for the host, its subdomains and all paths that start so.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-DEPTH = 4
 MIN_VALUES = 10
 MIN_VALUE_SHARE = 0.05
 SMOOTHING = 2.0
@@ -44,21 +43,33 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def _templates(urls: DataFrame) -> DataFrame:
-    """``urls`` with ``template``: the path with its variable places generalised to ``*``."""
-    parts = F.split(F.regexp_replace("path", "^/|/$", ""), "/", DEPTH)
-    urls = urls.withColumn("_parts", parts).withColumn("template", F.lit(""))
-    for i in range(DEPTH):
-        here = F.get("_parts", F.lit(i))
-        urls = urls.withColumn("_here", here)
-        values = F.count_distinct("_here")
-        variable = (
-            urls.filter("_here is not null").groupBy("host", "template").agg(values.alias("k"), F.count("*").alias("n"))
-            .filter((F.col("k") >= MIN_VALUES) & (F.col("k") >= MIN_VALUE_SHARE * F.col("n")))
-            .select("host", "template", F.lit("*").alias("_any"))
+    """The template of every ``host`` and ``path``: the path with its variable places generalised to ``*``.
+
+    Goes down the tree one place at a time, over distinct paths. A place can only vary where
+    enough paths go on, so a branch with fewer is finished as it stands, however deep it is.
+    """
+    parts = F.split(F.regexp_replace("path", "^/|/$", ""), "/")
+    paths = urls.groupBy("host", "path").agg(F.count("*").alias("n"))
+    growing = staged(paths.select("*", parts.alias("parts"), F.lit("").alias("template")), "url-paths")
+    finished = growing.select("host", "path", "template").limit(0)
+    depth = 0
+    while not growing.isEmpty():
+        here = F.get("parts", F.lit(depth))
+        places = (
+            growing.withColumn("here", here).filter("here is not null")
+            .groupBy("host", "template", "here").agg(F.sum("n").alias("n"), F.count("*").alias("paths"))
+            .groupBy("host", "template").agg(F.count("*").alias("k"), F.sum("n").alias("n"), F.sum("paths").alias("paths"))
+            .filter(F.col("paths") >= MIN_VALUES)
+            .select("host", "template", ((F.col("k") >= MIN_VALUES) & (F.col("k") >= MIN_VALUE_SHARE * F.col("n"))).alias("varies"))
         )
-        step = F.coalesce(F.concat(F.lit("/"), F.coalesce("_any", "_here")), F.lit(""))
-        urls = urls.join(variable, ["host", "template"], "left").withColumn("template", F.concat("template", step)).drop("_any")
-    return urls.drop("_parts", "_here")
+        now = staged(growing.join(places, ["host", "template"], "left"), "url-places")
+        goes_on = F.col("varies").isNotNull() & here.isNotNull()
+        rest = F.concat_ws("", F.transform(F.slice("parts", depth + 1, F.greatest(F.size("parts") - depth, F.lit(0))), lambda x: F.concat(F.lit("/"), x)))
+        finished = finished.unionByName(now.filter(~goes_on).select("host", "path", F.concat("template", rest).alias("template")))
+        step = F.concat("template", F.lit("/"), F.when(F.col("varies"), "*").otherwise(here))
+        growing = now.filter(goes_on).withColumn("template", step).drop("varies")
+        depth += 1
+    return finished
 
 
 def _verdicts(urls: DataFrame) -> DataFrame:
@@ -92,7 +103,8 @@ def judge_urls(urls: DataFrame, rules: dict[str, str] | None = None) -> DataFram
     urls = urls.select(*set_aside(columns), host.alias("host"), path.alias("path"))
     urls = urls.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     verdict = F.coalesce(*(F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()), F.lit(None).cast("string"))
-    urls = _templates(urls.withColumn("rule_verdict", verdict))
+    urls = urls.withColumn("rule_verdict", verdict)
+    urls = urls.join(_templates(urls), ["host", "path"])
     judged = urls.join(_verdicts(urls), ["host", "template"], "left")
     verdict = F.coalesce("rule_verdict", "learnt").alias("verdict")
     return judged.select(*put_back(columns), "host", "path", "rule", "template", verdict)
