@@ -18,7 +18,7 @@ from upperair.llm.line_dedup import drop_common_lines, look_up, perfect_hash
 from upperair.llm.near_duplicates import near_duplicates
 from upperair.llm.packing import TOKENIZER_FILE, non_negative_least_squares, pack, tokenised
 from upperair.llm.page_text import extract_text, main_text
-from upperair.llm.quality_classifier import learn, score
+from upperair.llm.quality_classifier import _midway, features, fit, learn, score
 from upperair.llm.quality_rules import judge_quality
 from upperair.llm.url_rules import judge_urls
 
@@ -177,6 +177,34 @@ def test_classifier_tells_held_out_junk_from_prose(spark):
     assert score(docs, learn(docs, labels.limit(0))).filter("predicted = 1").count() == len(texts)
 
 
+def test_classifier_learns_from_every_label(spark):
+    docs = spark.range(20_500).selectExpr("id doc_id", "concat(repeat('ab ', id % 7 + id % 2), id) text")
+    ranker = learn(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 as int) quality"))
+    expected = features([(f"{'ab ' * (i % 7 + i % 2)}{i}").encode() for i in range(20_500)]).mean(0)
+    assert np.allclose(ranker.centre, expected, rtol=1e-9)
+
+
+def test_classifier_weighs_all_pairs(spark, tmp_path):
+    """The loss over all pairs, written out, has no slope left at the weights found."""
+    draw = np.random.default_rng(3)
+    good = draw.random(400) < 0.7
+    x = draw.normal(size=(400, 23)) + np.outer(good, np.linspace(0, 0.8, 23))
+    rows = spark.createDataFrame([(bool(g), r.tolist()) for g, r in zip(good, x)], "good boolean, x array<double>")
+    ranker = fit(rows, str(tmp_path))
+    z = ranker.standardised(x)
+    gaps = (z[good][:, None] - z[~good]).reshape(-1, 23)
+    slope = lambda w: np.abs((gaps / (1 + np.exp(gaps @ w))[:, None]).mean(0) - 1e-4 * w).max()
+    assert slope(ranker.weights) < 0.01 * slope(np.zeros(23))
+    assert (ranker.strengths(x) < ranker.cut).sum() == (~good).sum()
+
+
+def test_midway_between_neighbours_in_order(spark):
+    values = [5.0, 5.0, 5.0, 5.0 + 1e-9, -3.0, 1e6, 7.0, 7.0]
+    df = spark.createDataFrame([(v,) for v in values], "s double")
+    values.sort()
+    assert [_midway(df, k) for k in range(1, 8)] == [(a + b) / 2 for a, b in zip(values, values[1:])]
+
+
 def test_language_model_beats_word_frequencies(spark):
     line = lambda i: " ".join(w for k in range(20) for w in (WORDS[(i * k) % 10], WORDS[10 + (i * k) % 10]))
     texts = [line(i) for i in range(1, 200)] + ODD
