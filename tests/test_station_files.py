@@ -5,7 +5,7 @@ import os
 
 from upperair.plans.ingest import load_station_files
 from upperair.session import shared_dir
-from upperair.sources.archive import archive_decode_errors, failed_files
+from upperair.sources.archive import archive_decode_errors, failed_files, read_landing
 from upperair.sources.tables import read_store
 
 GOOD, BROKEN, SILENT = "USM00000001", "USM00000002", "USM00000003"
@@ -63,3 +63,16 @@ def test_failed_files_are_those_with_quarantined_lines(spark):
     found = {r["path"] for r in failed_files(lines).collect()}
     assert found == {"level first", "no header", "bad header", "cut level"}
     assert found == {r["path"] for r in archive_decode_errors(lines).collect()}
+
+
+def test_lines_are_numbered_where_they_are_read(spark, tmp_path, capsys):
+    (tmp_path / "a.txt").write_text("one\ntwo\n")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the files were large
+    try:
+        lines = read_landing(spark, str(tmp_path))
+        lines.explain()
+        assert sorted(map(tuple, lines.collect())) == [("a.txt", 1, "one"), ("a.txt", 2, "two")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in capsys.readouterr().out

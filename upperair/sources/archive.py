@@ -210,9 +210,9 @@ def read_archive_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("line"),
     )
-    # One row per file split: where its rows start.
+    # One row per file split: where its rows start. Being so few, they go to the lines, which stay where they are.
     starts = scanned.groupBy("path", "_split").agg(F.min("_row").alias("_first"))
-    return scanned.join(starts, ["path", "_split"]).select(
+    return scanned.join(F.broadcast(starts), ["path", "_split"]).select(
         "path",
         (F.col("_split") + F.col("_row") - F.col("_first") + 1).cast("bigint").alias("line_no"),
         "line",
