@@ -8,6 +8,8 @@ from collections import defaultdict
 import pytest
 
 from upperair.operators import profiles
+from upperair.plans import jobs
+from upperair.sources import tables
 
 NOON = dt.datetime(2025, 6, 1, 12, 5)
 NAN = float("nan")
@@ -186,3 +188,17 @@ def test_balloons_move_with_the_wind(spark):
     found = keyed(profiles.balloon_drift(spark.createDataFrame(levels, schema), deliveries, places), 3)
     degree = 6371 * math.pi / 180
     same(found, {("a", date, 100): (1000.0, 1.0, 0.0, 0.0, 179.99 + 1 / degree), ("a", date, 200): (None, 3.0, 0.0, 0.0, -180.01 + 3 / degree)})
+
+
+@pytest.mark.parametrize("job, table", [
+    (jobs.duplicate_levels_report_job, "level_batches"),
+])
+def test_tasks_grow_in_number_not_in_size(spark, tmp_path, monkeypatch, capsys, job, table):
+    for name, rows in ((table, 99), ("inventory_lines", 0)):
+        made = spark.createDataFrame([], tables.LANDED[name])
+        if rows:
+            made = spark.range(rows).selectExpr("concat('s', id) station").join(made, "station", "left").select(*made.columns)
+        made.write.parquet(str(tmp_path / f"{name}.parquet"))
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 3)
+    job(spark, str(tmp_path)).explain()
+    assert ", 33), REPARTITION_BY_NUM" in capsys.readouterr().out
