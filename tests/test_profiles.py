@@ -191,6 +191,8 @@ def test_balloons_move_with_the_wind(spark):
 
 
 @pytest.mark.parametrize("job, table", [
+    (jobs.hydrostatic_heights_job, "soundings"),
+    (jobs.convective_indices_job, "soundings"),
     (jobs.duplicate_levels_report_job, "level_batches"),
 ])
 def test_tasks_grow_in_number_not_in_size(spark, tmp_path, monkeypatch, capsys, job, table):

@@ -1,7 +1,7 @@
 """Soundings as profiles: standard levels, heights, storm indices, balloon tracks, climate means and maps.
 
-A sounding is the rows of one station and time. Rows are spread by sounding once;
-what follows works on one sounding's levels and needs no further shuffle.
+A sounding is the rows of one station and time. Rows are spread by sounding once, over
+``tasks`` tasks if given; what follows works on one sounding's levels and needs no further shuffle.
 """
 
 from __future__ import annotations
@@ -27,6 +27,11 @@ GRID_DEGREES = 5
 REACH_KM = 1000.0
 
 
+def by_sounding(levels: DataFrame, tasks: int | None) -> DataFrame:
+    """``levels`` with each sounding in one task; without ``tasks`` the session's settings give their number."""
+    return levels.repartition(*([tasks] if tasks else []), "station", "time")
+
+
 def zero_within(value: Column, limit: float) -> Column:
     """``value``, or 0 where rounding errors alone keep it from 0."""
     return F.when(F.abs(value) <= limit, 0.0).otherwise(value)
@@ -42,7 +47,7 @@ def vapour_pressure(celsius: Column) -> Column:
     return 6.112 * F.exp(17.67 * celsius / (celsius + 243.5))
 
 
-def standard_level_profiles(clean: DataFrame) -> DataFrame:
+def standard_level_profiles(clean: DataFrame, tasks: int | None = None) -> DataFrame:
     """Each sounding's height, temperature, dewpoint and wind at the standard pressure levels.
 
     Values are linear in the logarithm of pressure between the nearest levels that have the
@@ -53,7 +58,7 @@ def standard_level_profiles(clean: DataFrame) -> DataFrame:
     levels = (
         clean.filter(present("pressure").isNotNull())
         .select("station", "time", "pressure", *(present(m).alias(m) for m in ("gph", "t", "td")), east.alias("u"), north.alias("v"))
-        .repartition("station", "time")
+        .transform(by_sounding, tasks)
         .groupBy("station", "time", "pressure").agg(*(F.avg(m).alias(m) for m in PROFILE))
     )
     below = Window.partitionBy("station", "time").orderBy(F.desc("pressure")).rowsBetween(Window.unboundedPreceding, -1)
@@ -112,7 +117,7 @@ def upper_air_maps(profiles: DataFrame, places: DataFrame, level: int = 500) ->
     )
 
 
-def hydrostatic_heights(clean: DataFrame) -> DataFrame:
+def hydrostatic_heights(clean: DataFrame, tasks: int | None = None) -> DataFrame:
     """Height of every level, built up from the lowest reported height by temperature and humidity.
 
     ``diff`` is the reported height less the computed one. Soundings without any reported height are left out.
@@ -120,7 +125,7 @@ def hydrostatic_heights(clean: DataFrame) -> DataFrame:
     levels = (
         clean.filter(present("pressure").isNotNull() & present("t").isNotNull())
         .select("station", "time", "pressure", "t", present("gph").alias("gph"), present("td").alias("td"))
-        .repartition("station", "time")
+        .transform(by_sounding, tasks)
         .groupBy("station", "time", "pressure").agg(*(F.avg(m).alias(m) for m in ("gph", "t", "td")))
     )
     vapour = F.when((F.col("td") > -100) & (F.col("pressure") >= MOIST_PRESSURE), vapour_pressure(F.col("td"))).otherwise(0.0)
@@ -195,7 +200,7 @@ def _saturated_kelvin(log_theta_e: Column, pressure: Column) -> Column:
     return F.aggregate(F.array(*map(F.lit, HALVINGS)), F.lit(240.0), halve)
 
 
-def convective_indices(clean: DataFrame) -> DataFrame:
+def convective_indices(clean: DataFrame, tasks: int | None = None) -> DataFrame:
     """Convective energy, lifted index and condensation level of air rising from each sounding's ground.
 
     The air starts at the lowest level with a dewpoint, which must lie at 500 hPa or below it in
@@ -205,7 +210,7 @@ def convective_indices(clean: DataFrame) -> DataFrame:
     levels = (
         clean.filter((present("pressure") >= TOP_OF_ASCENT) & present("t").isNotNull())
         .select("station", "time", "pressure", "t", present("td").alias("td"))
-        .repartition("station", "time")
+        .transform(by_sounding, tasks)
         .groupBy("station", "time", "pressure").agg(F.avg("t").alias("t"), F.avg("td").alias("td"))
     )
     sounding = Window.partitionBy("station", "time")
