@@ -196,6 +196,7 @@ def test_balloons_move_with_the_wind(spark):
     (jobs.duplicate_levels_report_job, "level_batches"),
     (jobs.standard_level_profiles_job, "soundings"),
     (jobs.monthly_climate_job, "soundings"),
+    (jobs.upper_air_maps_job, "soundings"),
 ])
 def test_tasks_grow_in_number_not_in_size(spark, tmp_path, monkeypatch, capsys, job, table):
     for name, rows in ((table, 99), ("inventory_lines", 0)):
