@@ -6,7 +6,7 @@ fingerprints are shuffled, each with a count and a pointer to one of its occurre
 most runs are rare, this takes two rounds: single words and pairs first, then longer runs
 where every pair inside is frequent, as otherwise they can't be frequent.
 
-The pointer names a place, a small share of all texts. A last pass cuts the text of a
+The pointer names a place, which is one text and its copies. A last pass cuts the text of a
 frequent run out of its place alone, so rare phrases are never written out. Runs
 whose fingerprints collide are told apart by a second, independent fingerprint.
 
@@ -32,7 +32,7 @@ LONGEST = 5
 MIN_COUNT = 100
 TOP = 2000
 SHARES = 64
-PLACES = 1 << 16
+PLACES = 1 << 31
 BITMAP_BITS = 1 << 26
 HELD_RUNS = 1 << 20
 SLICE_ROWS = 256
@@ -197,7 +197,9 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
             yield at, size
 
     frequent = short.unionByName(_frequent(docs, may_be_frequent, min_count))
-    wanted = _bitmap(frequent.select((F.col("print").bitwiseXOR(F.col("place"))).alias("key")))
+    # Two bits for each run, as one alone would let through a share of all runs that grows with the frequent ones.
+    key = F.col("print").bitwiseXOR(F.col("place"))
+    wanted = _bitmap(frequent.select(F.explode(F.array(key, F.shiftright(key, 26))).alias("key")))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The texts of runs that are wanted from the place in which they stand, and the number of words of each language."""
@@ -208,7 +210,8 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
             for size in range(1, LONGEST + 1):
                 at = runs.first_words(size)
                 prints = runs.prints(at, size)
-                keep = _in_bitmap(wanted, prints ^ runs.place[at])
+                keys = prints ^ runs.place[at]
+                keep = _in_bitmap(wanted, keys) & _in_bitmap(wanted, keys >> 26)
                 prints, first = np.unique(prints[keep], return_index=True)
                 at = at[keep][first]
                 yield pa.RecordBatch.from_arrays(
