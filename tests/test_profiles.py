@@ -207,3 +207,13 @@ def test_tasks_grow_in_number_not_in_size(spark, tmp_path, monkeypatch, capsys,
     monkeypatch.setattr(tables, "ROWS_PER_TASK", 3)
     job(spark, str(tmp_path)).explain()
     assert ", 33), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_scan_tasks_are_small_unless_the_session_has_a_size(spark, tmp_path):
+    spark.createDataFrame([], tables.LANDED["soundings"]).write.parquet(str(tmp_path / "soundings.parquet"))
+    size = "spark.sql.files.maxPartitionBytes"
+    unset, own = spark.newSession(), spark.newSession()
+    own.conf.set(size, "1GB")
+    for session in (unset, own):
+        jobs.standard_level_profiles_job(session, str(tmp_path))
+    assert (unset.conf.get(size), own.conf.get(size)) == ("64MB", "1GB")
