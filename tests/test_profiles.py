@@ -217,3 +217,19 @@ def test_scan_tasks_are_small_unless_the_session_has_a_size(spark, tmp_path):
     for session in (unset, own):
         jobs.standard_level_profiles_job(session, str(tmp_path))
     assert (unset.conf.get(size), own.conf.get(size)) == ("64MB", "1GB")
+
+
+def dealt_tasks(spark, tmp_path, monkeypatch, capsys, job):
+    """The plan's lines that deal rows to 33 tasks, for a table of 99 soundings rows and 3 rows a task."""
+    made = spark.createDataFrame([], tables.LANDED["soundings"])
+    made = spark.range(99).selectExpr("concat('s', id) station").join(made, "station", "left").select(*made.columns)
+    made.write.parquet(str(tmp_path / "soundings.parquet"))
+    spark.createDataFrame([], tables.LANDED["inventory_lines"]).write.parquet(str(tmp_path / "inventory_lines.parquet"))
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 3)
+    job(spark, str(tmp_path)).explain()
+    return [line for line in capsys.readouterr().out.splitlines() if ", 33), REPARTITION_BY_NUM" in line]
+
+
+def test_more_tasks_draw_the_maps_of_larger_tables(spark, tmp_path, monkeypatch, capsys):
+    by_cycle, by_sounding = dealt_tasks(spark, tmp_path, monkeypatch, capsys, jobs.upper_air_maps_job)
+    assert "hashpartitioning(cycle#" in by_cycle and "hashpartitioning(station#" in by_sounding

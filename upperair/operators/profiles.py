@@ -27,9 +27,9 @@ GRID_DEGREES = 5
 REACH_KM = 1000.0
 
 
-def by_sounding(levels: DataFrame, tasks: int | None) -> DataFrame:
-    """``levels`` with each sounding in one task; without ``tasks`` the session's settings give their number."""
-    return levels.repartition(*([tasks] if tasks else []), "station", "time")
+def dealt(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """``rows`` with equal ``keys`` in one task; without ``tasks`` the session's settings give their number."""
+    return rows.repartition(*([tasks] if tasks else []), *keys)
 
 
 def zero_within(value: Column, limit: float) -> Column:
@@ -58,7 +58,7 @@ def standard_level_profiles(clean: DataFrame, tasks: int | None = None) -> DataF
     levels = (
         clean.filter(present("pressure").isNotNull())
         .select("station", "time", "pressure", *(present(m).alias(m) for m in ("gph", "t", "td")), east.alias("u"), north.alias("v"))
-        .transform(by_sounding, tasks)
+        .transform(dealt, tasks, "station", "time")
         .groupBy("station", "time", "pressure").agg(*(F.avg(m).alias(m) for m in PROFILE))
     )
     below = Window.partitionBy("station", "time").orderBy(F.desc("pressure")).rowsBetween(Window.unboundedPreceding, -1)
@@ -92,11 +92,12 @@ def monthly_climate(profiles: DataFrame) -> DataFrame:
     return means.withColumns({m: zero_within(F.col(m), 1e-9) for m in ("u", "v")})
 
 
-def upper_air_maps(profiles: DataFrame, places: DataFrame, level: int = 500) -> DataFrame:
+def upper_air_maps(profiles: DataFrame, places: DataFrame, level: int = 500, tasks: int | None = None) -> DataFrame:
     """Height and temperature at ``level`` on a worldwide grid for every 00 and 12 UTC cycle.
 
     ``places`` has each ``station`` once, with its position ``at``. The grid points within
     reach are found once for each station, not for each launch; near stations weigh more.
+    Each of ``tasks`` draws whole maps, so it keeps the grid points of its own cycles only.
     """
     rows, columns = F.sequence(F.lit(-85), F.lit(85), F.lit(GRID_DEGREES)), F.sequence(F.lit(-180), F.lit(175), F.lit(GRID_DEGREES))
     reach_degrees = F.lit(REACH_KM / EARTH_RADIUS_KM * 57.3)
@@ -109,7 +110,9 @@ def upper_air_maps(profiles: DataFrame, places: DataFrame, level: int = 500) ->
     )
     launches = (
         profiles.filter((F.col("level") == level) & is_synoptic("time") & F.coalesce("gph", "t").isNotNull())
-        .groupBy("station", utc_hour_start("time").alias("cycle")).agg(F.avg("gph").alias("gph"), F.avg("t").alias("t"))
+        .select("station", utc_hour_start("time").alias("cycle"), "gph", "t")
+        .transform(dealt, tasks, "cycle")
+        .groupBy("station", "cycle").agg(F.avg("gph").alias("gph"), F.avg("t").alias("t"))
     )
     mean = lambda m: F.sum(F.col("weight") * F.col(m)) / F.sum(F.when(F.col(m).isNotNull(), F.col("weight")))
     return launches.join(reached, "station").groupBy("cycle", "lat", "lon").agg(
@@ -125,7 +128,7 @@ def hydrostatic_heights(clean: DataFrame, tasks: int | None = None) -> DataFrame
     levels = (
         clean.filter(present("pressure").isNotNull() & present("t").isNotNull())
         .select("station", "time", "pressure", "t", present("gph").alias("gph"), present("td").alias("td"))
-        .transform(by_sounding, tasks)
+        .transform(dealt, tasks, "station", "time")
         .groupBy("station", "time", "pressure").agg(*(F.avg(m).alias(m) for m in ("gph", "t", "td")))
     )
     vapour = F.when((F.col("td") > -100) & (F.col("pressure") >= MOIST_PRESSURE), vapour_pressure(F.col("td"))).otherwise(0.0)
@@ -210,7 +213,7 @@ def convective_indices(clean: DataFrame, tasks: int | None = None) -> DataFrame:
     levels = (
         clean.filter((present("pressure") >= TOP_OF_ASCENT) & present("t").isNotNull())
         .select("station", "time", "pressure", "t", present("td").alias("td"))
-        .transform(by_sounding, tasks)
+        .transform(dealt, tasks, "station", "time")
         .groupBy("station", "time", "pressure").agg(F.avg("t").alias("t"), F.avg("td").alias("td"))
     )
     sounding = Window.partitionBy("station", "time")
