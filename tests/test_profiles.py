@@ -233,3 +233,8 @@ def dealt_tasks(spark, tmp_path, monkeypatch, capsys, job):
 def test_more_tasks_draw_the_maps_of_larger_tables(spark, tmp_path, monkeypatch, capsys):
     by_cycle, by_sounding = dealt_tasks(spark, tmp_path, monkeypatch, capsys, jobs.upper_air_maps_job)
     assert "hashpartitioning(cycle#" in by_cycle and "hashpartitioning(station#" in by_sounding
+
+
+def test_more_tasks_average_the_months_of_larger_tables(spark, tmp_path, monkeypatch, capsys):
+    by_month, by_sounding = dealt_tasks(spark, tmp_path, monkeypatch, capsys, jobs.monthly_climate_job)
+    assert "month#" in by_month and "month#" not in by_sounding

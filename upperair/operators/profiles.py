@@ -83,11 +83,16 @@ def standard_level_profiles(clean: DataFrame, tasks: int | None = None) -> DataF
     )
 
 
-def monthly_climate(profiles: DataFrame) -> DataFrame:
-    """Monthly means per station, launch hour and standard level, every sounding weighing the same."""
-    month = F.trunc(utc_date("time"), "month").alias("month")
-    means = profiles.filter(is_synoptic("time")).groupBy("station", month, utc_hour("time").alias("hour"), "level").agg(
-        F.count("*").alias("soundings"), *(F.avg(m).alias(m) for m in PROFILE)
+def monthly_climate(profiles: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Monthly means per station, launch hour and standard level, every sounding weighing the same.
+
+    A month's soundings come from as many tasks, so they are dealt as they are, over ``tasks`` if given.
+    """
+    month, keys = F.trunc(utc_date("time"), "month").alias("month"), ["station", "month", "hour", "level"]
+    means = (
+        profiles.filter(is_synoptic("time")).select("station", month, utc_hour("time").alias("hour"), "level", *PROFILE)
+        .transform(dealt, tasks, *keys)
+        .groupBy(*keys).agg(F.count("*").alias("soundings"), *(F.avg(m).alias(m) for m in PROFILE))
     )
     return means.withColumns({m: zero_within(F.col(m), 1e-9) for m in ("u", "v")})
 
